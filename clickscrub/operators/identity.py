@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickscrub.functions.columns import as_date, half_even_k, synthetic_user_id
 from clickscrub.operators.ranking import row_number_in_order
+from clickscrub.session import bounded_local_copy
 
 # Internal constant group key used when the caller gives no ``by`` columns.
 _BATCH = "__batch"
@@ -140,9 +141,8 @@ def synthetic_id_map(
 
 def _id_map(keyed: DataFrame, keys: list[str], id_date, k: int | None, remainder: str) -> DataFrame:
     figures = _figures(keyed, keys, k).select(*keys, "k", "ids_floor")
-    figures = figures.checkpoint(eager=True)
-    if figures.count() <= FIGURES_BROADCAST_ROWS:
-        figures = F.broadcast(figures)
+    local = bounded_local_copy(figures, FIGURES_BROADCAST_ROWS)
+    figures = F.broadcast(local) if local is not None else figures
     ranked = row_number_in_order(
         anonymous_sessions(keyed, keys), ["session_id"], by=keys, name="session_rank"
     )

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscrub.session import ensure_checkpoint_dir
+from clickscrub.session import bounded_local_copy, ensure_checkpoint_dir
 
 # Largest offsets table (one row per range and group) that is broadcast to the
 # numbering join; bigger tables are joined with a shuffle instead.
@@ -73,9 +73,8 @@ def row_number_in_order(
     offsets = counts.withColumn(_OFFSET, F.sum(_COUNT).over(before) - F.col(_COUNT)).drop(
         _COUNT
     )
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= OFFSETS_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
+    local = bounded_local_copy(offsets, OFFSETS_BROADCAST_ROWS)
+    offsets = F.broadcast(local) if local is not None else offsets
 
     t, o = tagged.alias("t"), offsets.alias("o")
     cond = F.col(f"t.{_RANGE}") == F.col(f"o.{_RANGE}")

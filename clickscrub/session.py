@@ -69,3 +69,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/clickscrub/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def bounded_local_copy(df, max_rows: int):
+    """Collect a small summary table and return it as a local (broadcastable) frame.
+
+    Returns ``None`` when the table has more than ``max_rows`` rows, so the
+    caller can fall back to a shuffled join instead of broadcasting.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
