@@ -13,6 +13,7 @@ from clickscrub.operators.cleaning import clean_events as clean_events_op
 from clickscrub.operators.filters import fill_missing, rows_missing
 from clickscrub.plans.cleaning_queries import DEFAULT_BATCH_DATE, next_day
 from clickscrub.schemas import EVENT_COLUMNS, ORDER_STAGES, PRODUCT_FILL_VALUE
+from clickscrub.sources.csv_files import validate_event_lines
 from clickscrub.sources.tables import SHOP_TABLES, read_events_batch, read_table
 from clickscrub.functions.columns import as_date
 
@@ -215,3 +216,8 @@ def approx_distinct_sessions_by_date(spark: SparkSession, tables_dir: str) -> Da
         ["delivery_date"],
         {"sessions": "session_id", "users": "user_id"},
     )
+
+
+def delivery_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered events file: header check and counts of malformed and disallowed lines."""
+    return validate_event_lines(read_table(spark, tables_dir, "event_lines"))

@@ -200,7 +200,7 @@ def delivery_of(file_path: str | Column) -> tuple[Column, Column]:
     path = F.col(file_path) if isinstance(file_path, str) else file_path
     folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
     name = F.regexp_extract(path, r"([^/]+)$", 1)
-    date = F.when(folder.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(folder, F.lit("yyyy-MM-dd")))
+    date = F.when(folder.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(folder, "yyyy-MM-dd"))
     return date.alias("delivery_date"), name.alias("source_file")
 
 
