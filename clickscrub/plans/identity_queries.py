@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscrub.operators import identity
+from clickscrub.operators.graph import identity_groups
 from clickscrub.operators.cleaning import clean_events as clean_events_op
 from clickscrub.plans.cleaning_queries import DEFAULT_BATCH_DATE, next_day
 from clickscrub.schemas import EVENT_COLUMNS
@@ -107,3 +108,8 @@ def synthetic_user_sizes(spark: SparkSession, tables_dir: str, batch_date=DEFAUL
         "raw_rows",
         F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
     )
+
+
+def identity_stitch_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity groups of sessions and user ids that co-occur on click rows, across all days."""
+    return identity_groups(read_table(spark, tables_dir, "web_events"))
