@@ -74,37 +74,39 @@ def batch_figures(events: DataFrame, by: Sequence[str] = (), k: int | None = Non
 
 
 def _figures(keyed: DataFrame, keys: list[str], k: int | None) -> DataFrame:
-    groups = keyed.select(*keys).distinct()
-    users = (
-        sessions_per_user(keyed, keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("known_users"), F.avg("sessions").alias("avg_sessions"))
+    """Per-group figures from one grouped aggregate at (group, user) grain.
+
+    Grouping by ``user_id`` with NULLs as their own group gives, in one pass,
+    each known user's distinct sessions and — in the NULL-user group — the
+    number of anonymous sessions.  Every group of the input appears, with or
+    without known users, and no join is needed.
+    """
+    per_user = keyed.groupBy(*keys, "user_id").agg(
+        F.count_distinct("session_id").alias("sessions")
     )
-    anon = (
-        anonymous_sessions(keyed, keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("anonymous_sessions"))
+    known = F.col("user_id").isNotNull()
+    figures = per_user.groupBy(*keys).agg(
+        F.count_if(known).alias("known_users"),
+        F.avg(F.when(known, F.col("sessions"))).alias("avg_sessions"),
+        F.coalesce(F.max(F.when(~known, F.col("sessions"))), F.lit(0)).alias("anonymous_sessions"),
     )
     k_col = F.lit(int(k)) if k is not None else half_even_k("avg_sessions")
-    figures = (
-        groups.join(users, on=keys, how="left")
-        .join(anon, on=keys, how="left")
-        .select(
-            *keys,
-            F.coalesce("known_users", F.lit(0)).alias("known_users"),
-            "avg_sessions",
-            k_col.alias("k"),
-            F.coalesce("anonymous_sessions", F.lit(0)).alias("anonymous_sessions"),
-        )
+    return (
+        figures.select(*keys, "known_users", "avg_sessions", k_col.alias("k"), "anonymous_sessions")
         .withColumn("synthetic_ids", F.expr("(anonymous_sessions + k - 1) div k"))
         .withColumn("ids_floor", F.expr("anonymous_sessions div k"))
     )
-    return figures
 
 
 def mean_sessions_per_user(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``avg_sessions`` (NULL without known users) and ``k`` per group."""
-    return batch_figures(events, by).select(*by, "avg_sessions", "k")
+    """``avg_sessions`` (NULL without known users) and ``k`` per group.
+
+    Without ``by`` the result is always exactly one row, even for an empty batch.
+    """
+    if by:
+        return batch_figures(events, by).select(*by, "avg_sessions", "k")
+    mean = sessions_per_user(events).agg(F.avg("sessions").alias("avg_sessions"))
+    return mean.select("avg_sessions", half_even_k("avg_sessions").alias("k"))
 
 
 def rank_anonymous_sessions(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,16 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscrub.functions.columns import allowed, as_date
+from clickscrub.functions.columns import allowed
 from clickscrub.operators.cleaning import (
-    REASON_DUPLICATE,
-    REASON_EVENT_TYPE,
-    REASON_TRAFFIC_SOURCE,
     clean_events as clean_events_op,
     cleaning_outcomes,
     dedupe_events as dedupe_events_op,
 )
 from clickscrub.operators.filters import keep_allowed
+from clickscrub.operators.identity import impute_user_ids
 from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES, EVENT_COLUMNS
 from clickscrub.sources.tables import read_events_batch, read_table
 
@@ -79,16 +77,31 @@ def quarantine_rejected_events(
 
 
 def cleaning_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery date: rows read, removed per reason, and kept by the cleaning."""
+    """Per delivery date: rows read, removed per reason, and kept by the cleaning.
+
+    Only counts are needed, so no row is tracked individually: duplicates are
+    the rows minus the surviving (id, user_id) groups, and the allow-list
+    reasons are counted on the survivors in cleaning order.
+    """
     events = _all_dates(spark, tables_dir)
-    outcomes = cleaning_outcomes(events, _next_day_of("delivery_date"), by=["delivery_date"])
-    reason = F.col("reason")
-    return outcomes.groupBy("delivery_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(reason == REASON_DUPLICATE).alias("duplicate_rows"),
-        F.count_if(reason == REASON_TRAFFIC_SOURCE).alias("bad_source_rows"),
-        F.count_if(reason == REASON_EVENT_TYPE).alias("bad_type_rows"),
-        F.count_if(reason.isNull()).alias("clean_rows"),
+    imputed = impute_user_ids(events, _next_day_of("delivery_date"), by=["delivery_date"])
+    survivors = dedupe_events_op(imputed, keys=["delivery_date", "id", "user_id"])
+    source_ok = allowed("traffic_source", ALLOWED_TRAFFIC_SOURCES)
+    type_ok = allowed("event_type", ALLOWED_EVENT_TYPES)
+    kept = survivors.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("survivors"),
+        F.count_if(~source_ok).alias("bad_source_rows"),
+        F.count_if(source_ok & ~type_ok).alias("bad_type_rows"),
+        F.count_if(source_ok & type_ok).alias("clean_rows"),
+    )
+    raw = events.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return raw.join(kept, on="delivery_date", how="left").select(
+        "delivery_date",
+        "raw_rows",
+        (F.col("raw_rows") - F.coalesce("survivors", F.lit(0))).alias("duplicate_rows"),
+        F.coalesce("bad_source_rows", F.lit(0)).alias("bad_source_rows"),
+        F.coalesce("bad_type_rows", F.lit(0)).alias("bad_type_rows"),
+        F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
     )
 
 

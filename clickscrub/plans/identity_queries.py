@@ -113,3 +113,23 @@ def synthetic_user_sizes(spark: SparkSession, tables_dir: str, batch_date=DEFAUL
 def identity_stitch_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identity groups of sessions and user ids that co-occur on click rows, across all days."""
     return identity_groups(read_table(spark, tables_dir, "web_events"))
+
+
+# Mean distinct sessions per known user of the view ``batch_events``, and k.
+MEAN_SESSIONS_SQL = """
+SELECT avg(sessions) AS avg_sessions,
+       CASE WHEN avg(sessions) IS NULL OR bround(avg(sessions), 0) < 1 THEN 1
+            ELSE CAST(bround(avg(sessions), 0) AS INT) END AS k
+FROM (
+    SELECT user_id, count(DISTINCT session_id) AS sessions
+    FROM batch_events
+    WHERE user_id IS NOT NULL
+    GROUP BY user_id
+)
+"""
+
+
+def avg_sessions_per_user_sql(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
+    """The batch's mean sessions per user and k, written as Spark SQL over a temporary view."""
+    read_events_batch(spark, tables_dir, batch_date).createOrReplaceTempView("batch_events")
+    return spark.sql(MEAN_SESSIONS_SQL)

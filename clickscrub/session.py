@@ -81,3 +81,27 @@ def bounded_local_copy(df, max_rows: int):
     if len(rows) > max_rows:
         return None
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def s3a_settings(
+    endpoint: str = "s3.amazonaws.com",
+    *,
+    credentials_provider: str = "com.amazonaws.auth.InstanceProfileCredentialsProvider",
+    path_style_access: bool = False,
+    ssl: bool = True,
+    bulk_delete: bool = False,
+) -> dict[str, str]:
+    """Session settings for reading and writing ``s3a://`` paths with instance credentials.
+
+    Pass the result as ``conf`` to :func:`build_session`; every path argument
+    of the library then accepts ``s3a://bucket/...`` (the ``hadoop-aws`` jar
+    must be on the classpath).
+    """
+    return {
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+        "spark.hadoop.fs.s3a.aws.credentials.provider": credentials_provider,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style_access).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.multiobjectdelete.enable": str(bulk_delete).lower(),
+    }
