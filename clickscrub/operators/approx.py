@@ -15,15 +15,35 @@ DEFAULT_RSD = 0.01
 
 
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """``(column_name, approx_distinct)`` for every column, all sketches in one scan."""
+    """``(column_name, approx_distinct)`` for every column, from one scan.
+
+    Each row is unpivoted into ``(column, 64-bit hash of the value)`` pairs and
+    one HyperLogLog++ sketch is kept per column name.  A single sketch type
+    keeps the aggregation buffer small however many columns are profiled
+    (one sketch per column in one aggregate would multiply it), and hashing
+    lets values of any type share one column.  Columns without any value
+    report 0.
+    """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d{i}") for i, c in enumerate(columns)])
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("approx_distinct"))
-        for i, c in enumerate(columns)
-    ]
-    return agg.select(F.explode(F.array(*items)).alias("__x")).select(
-        "__x.column_name", "__x.approx_distinct"
+    pairs = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value_hash"),
+                    )
+                    for c in columns
+                ]
+            )
+        ).alias("__p")
+    ).select("__p.column_name", "__p.value_hash")
+    sketches = pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value_hash", rsd).alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(sketches), on="column_name", how="left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct")
     )
 
 

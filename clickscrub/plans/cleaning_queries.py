@@ -14,7 +14,7 @@ from clickscrub.operators.cleaning import (
     dedupe_events as dedupe_events_op,
 )
 from clickscrub.operators.filters import keep_allowed
-from clickscrub.operators.identity import impute_user_ids
+from clickscrub.operators import identity as identity_ops
 from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES, EVENT_COLUMNS
 from clickscrub.sources.tables import read_events_batch, read_table
 
@@ -84,7 +84,7 @@ def cleaning_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     reasons are counted on the survivors in cleaning order.
     """
     events = _all_dates(spark, tables_dir)
-    imputed = impute_user_ids(events, _next_day_of("delivery_date"), by=["delivery_date"])
+    imputed = identity_ops.impute_user_ids(events, _next_day_of("delivery_date"), by=["delivery_date"])
     survivors = dedupe_events_op(imputed, keys=["delivery_date", "id", "user_id"])
     source_ok = allowed("traffic_source", ALLOWED_TRAFFIC_SOURCES)
     type_ok = allowed("event_type", ALLOWED_EVENT_TYPES)
