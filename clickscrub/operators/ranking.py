@@ -29,6 +29,7 @@ _MID = "__mid"
 _COUNT = "__count"
 _FIRST = "__first"
 _OFFSET = "__offset"
+_TIE = "__tie"
 
 
 def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
@@ -42,11 +43,14 @@ def row_number_in_order(
     by: Sequence[str] = (),
     name: str = "row_number",
     num_ranges: int | None = None,
+    spread_ties: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1..n within each ``by`` group (or over all rows) in ``order``.
 
     Rows tied on the whole ordering receive consecutive numbers in arbitrary
     order, like ``row_number()``; order on distinct keys to get a dense rank.
+    With ``spread_ties`` a random tie-breaker is added first, so even a flood
+    of identical rows is split over many ranges instead of one task.
     Meant for few, large groups (a whole batch, one date, one session).  For
     many small groups a ``Window.partitionBy`` is the better tool.
     """
@@ -54,10 +58,14 @@ def row_number_in_order(
     ensure_checkpoint_dir(spark)
     by = list(by)
     sort_exprs = [F.col(g).asc_nulls_first() for g in by] + _order_exprs(order)
+    source = df
+    if spread_ties:
+        source = df.withColumn(_TIE, F.rand(17))
+        sort_exprs.append(F.col(_TIE).asc())
     ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     tagged = (
-        df.repartitionByRange(ranges, *sort_exprs)
+        source.repartitionByRange(ranges, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

@@ -54,7 +54,9 @@ def session_trace(events: DataFrame, session_id: str | None = None) -> DataFrame
             return _empty_trace(events)
         session_id = picked["session_id"]
     rows = events.where(F.col("session_id") == F.lit(session_id))
-    numbered = row_number_in_order(rows, trace_order(events.columns), name="trace_position")
+    numbered = row_number_in_order(
+        rows, trace_order(events.columns), name="trace_position", spread_ties=True
+    )
     return numbered.select(F.col("trace_position").cast("int").alias("trace_position"), *events.columns)
 
 

@@ -40,3 +40,10 @@ def test_numbering_does_not_depend_on_partitioning(spark):
     b = row_number_in_order(df.repartition(11), ["k"], name="r", num_ranges=13).toPandas()
     merged = pd.merge(a, b, on="k")
     assert (merged["r_x"] == merged["r_y"]).all() and len(merged) == len(a)
+
+
+def test_flood_of_identical_rows_is_numbered_over_many_ranges(spark):
+    df = spark.range(0, 6000).select(F.lit("same").alias("k"), (F.col("id") % 3).alias("v")).repartition(4)
+    out = row_number_in_order(df, ["v", "k"], name="r", num_ranges=6, spread_ties=True).toPandas()
+    assert sorted(out["r"]) == list(range(1, 6001))
+    assert out.sort_values("r")["v"].tolist() == sorted(out["v"].tolist())
