@@ -133,3 +133,30 @@ def avg_sessions_per_user_sql(spark: SparkSession, tables_dir: str, batch_date=D
     """The batch's mean sessions per user and k, written as Spark SQL over a temporary view."""
     read_events_batch(spark, tables_dir, batch_date).createOrReplaceTempView("batch_events")
     return spark.sql(MEAN_SESSIONS_SQL)
+
+
+def synthetic_user_balance_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date, real users next to synthetic users: how many, and their sessions.
+
+    Synthetic users are meant to look like average real users, so their mean
+    session count should sit at k and never exceed it; this puts the two
+    side by side for every date.
+    """
+    events = read_table(spark, tables_dir, "web_events").select("delivery_date", *EVENT_COLUMNS)
+    figures = identity.batch_figures(events, by=["delivery_date"])
+    id_map = identity.synthetic_id_map(events, F.date_add(F.col("delivery_date"), 1), by=["delivery_date"])
+    per_id = id_map.groupBy("delivery_date", "synthetic_user_id").agg(F.count(F.lit(1)).alias("sessions"))
+    synthetic = per_id.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("synthetic_users"),
+        F.avg("sessions").alias("avg_sessions_synthetic"),
+        F.max("sessions").alias("max_sessions_synthetic"),
+    )
+    return figures.join(synthetic, on="delivery_date", how="left").select(
+        "delivery_date",
+        "known_users",
+        F.col("avg_sessions").alias("avg_sessions_known"),
+        "k",
+        F.coalesce("synthetic_users", F.lit(0)).alias("synthetic_users"),
+        "avg_sessions_synthetic",
+        "max_sessions_synthetic",
+    )
