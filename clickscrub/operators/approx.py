@@ -1,56 +1,57 @@
-"""Approximate profiles for very large tables: sketches instead of exact distinct counts."""
+"""Approximate profiles for very large tables: sketches instead of exact distinct counts.
+
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``).
+A sketch is a few kilobytes whatever the data size, partial sketches from
+every task merge exactly, and small sets are kept as exact lists of hashed
+values, so small counts come out exact while large ones have a relative
+standard error of about 0.8% (``lg_k = 14``).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscrub.operators.identity import sessions_per_user
 
-# Relative standard deviation of the HyperLogLog++ sketches (1% keeps typical
-# errors far inside a 5% tolerance while each sketch stays a few kilobytes).
-DEFAULT_RSD = 0.01
+# log2 of the number of sketch buckets: 2^14 buckets, about 0.8% relative error.
+DEFAULT_LG_K = 14
 
 
-def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """``(column_name, approx_distinct)`` for every column, from one scan.
+def _sketchable(df: DataFrame, column: str) -> Column:
+    """Sketch input for any column type: text and integers as they are, others hashed to 64 bits."""
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        return c
+    return F.when(c.isNotNull(), F.xxhash64(c))
 
-    Each row is unpivoted into ``(column, 64-bit hash of the value)`` pairs and
-    one HyperLogLog++ sketch is kept per column name.  A single sketch type
-    keeps the aggregation buffer small however many columns are profiled
-    (one sketch per column in one aggregate would multiply it), and hashing
-    lets values of any type share one column.  Columns without any value
-    report 0.
-    """
+
+def sketch_distinct(df: DataFrame, column: str, lg_k: int = DEFAULT_LG_K) -> Column:
+    """Aggregate column: estimated number of distinct non-NULL values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, column), lg_k))
+
+
+def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """``(column_name, approx_distinct)`` for every column, all sketches in one scan."""
     columns = list(columns or df.columns)
-    pairs = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value_hash"),
-                    )
-                    for c in columns
-                ]
-            )
-        ).alias("__p")
-    ).select("__p.column_name", "__p.value_hash")
-    sketches = pairs.groupBy("column_name").agg(
-        F.approx_count_distinct("value_hash", rsd).alias("approx_distinct")
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(F.broadcast(sketches), on="column_name", how="left").select(
-        "column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct")
+    agg = df.agg(*[sketch_distinct(df, c, lg_k).alias(f"__d{i}") for i, c in enumerate(columns)])
+    items = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("approx_distinct"))
+        for i, c in enumerate(columns)
+    ]
+    return agg.select(F.explode(F.array(*items)).alias("__x")).select(
+        "__x.column_name", "__x.approx_distinct"
     )
 
 
-def approx_distinct_by(df: DataFrame, by: Sequence[str], columns: dict[str, str], rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_by(df: DataFrame, by: Sequence[str], columns: dict[str, str], lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per ``by`` group, an approximate distinct count of each source column (``{alias: column}``)."""
     return df.groupBy(*by).agg(
-        *[F.approx_count_distinct(c, rsd).alias(alias) for alias, c in columns.items()]
+        *[sketch_distinct(df, c, lg_k).alias(alias) for alias, c in columns.items()]
     )
 
 
