@@ -61,8 +61,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when no node is the smaller end of one edge and the larger end of another."""
-    centers = edges.select(F.col("lo").alias("node")).distinct()
-    leaves = edges.select(F.col("hi").alias("node")).distinct()
+    centers = edges.select(F.col("lo").alias("node"))
+    leaves = edges.select(F.col("hi").alias("node"))
     return centers.join(leaves, on="node", how="left_semi").isEmpty()
 
 
@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the
     smallest node of its component.  ``edges`` has string columns ``a`` and ``b``."""
     ensure_checkpoint_dir(edges.sparkSession)
-    current = _normalized(edges).checkpoint(eager=True)
+    current = _normalized(edges)
     for _ in range(MAX_ROUNDS):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _is_star_forest(current):
