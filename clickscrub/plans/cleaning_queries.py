@@ -16,6 +16,8 @@ from clickscrub.operators.cleaning import (
 from clickscrub.operators.filters import keep_allowed
 from clickscrub.operators import identity as identity_ops
 from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES, EVENT_COLUMNS
+from clickscrub.session import work_dir
+from clickscrub.sinks.parquet import write_rejected_batch
 from clickscrub.sources.tables import read_events_batch, read_table
 
 # Batch date used when a report is run without one.
@@ -70,10 +72,17 @@ def _next_day_of(column: str):
 def quarantine_rejected_events(
     spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE
 ) -> DataFrame:
-    """Every row the cleaning of one batch removes, with the first step that removed it."""
+    """Every row the cleaning of one batch removes, with the first step that removed it.
+
+    The rows are written to the date's own quarantine folder (one sub-folder
+    per reason) and returned as read back from it.
+    """
     batch = read_events_batch(spark, tables_dir, batch_date)
     outcomes = cleaning_outcomes(batch, next_day(batch_date))
-    return outcomes.where(F.col("reason").isNotNull())
+    rejected = outcomes.where(F.col("reason").isNotNull())
+    path = write_rejected_batch(rejected, work_dir(spark, "quarantine"), batch_date)
+    stored = spark.read.schema(rejected.schema).parquet(path)
+    return stored.select(*rejected.columns)
 
 
 def cleaning_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
