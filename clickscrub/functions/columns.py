@@ -64,3 +64,9 @@ def as_date(value) -> Column:
     if isinstance(value, Column):
         return value
     return F.lit(str(value)).cast("date")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(col_of(ts))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))

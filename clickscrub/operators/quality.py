@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscrub.functions.columns import utc_date
+
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Rows delivered in a later date folder than their UTC event date, per date pair."""
     return (
         events.where(F.col("created_at").isNotNull())
-        .withColumn("event_date", F.to_date("created_at"))
+        .withColumn("event_date", utc_date("created_at"))
         .where(F.col("event_date") < F.col("delivery_date"))
         .groupBy("delivery_date", "event_date")
         .agg(F.count(F.lit(1)).alias("rows"))

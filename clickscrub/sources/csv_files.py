@@ -44,6 +44,7 @@ def _csv_options(timestamp_format: str) -> dict[str, str]:
         "timestampFormat": timestamp_format,
         "escape": '"',
         "enforceSchema": "true",
+        "timeZone": "UTC",
     }
 
 
@@ -129,6 +130,15 @@ def event_fields(line: str | Column) -> Column:
     return F.from_csv(text, schema, {"escape": '"'})
 
 
+def parse_utc_timestamp(text: Column, timestamp_format: str) -> Column:
+    """Parse text written in UTC (no offset in the text); NULL when it does not match.
+
+    An explicit ``+0000`` is appended before parsing, so the result does not
+    depend on the session time zone.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{timestamp_format} Z"))
+
+
 def _typed(fields: str, timestamp_format: str) -> list[Column]:
     out = []
     for c in EVENT_COLUMNS:
@@ -136,7 +146,7 @@ def _typed(fields: str, timestamp_format: str) -> list[Column]:
         if c in ("id", "sequence_number"):
             out.append(F.when(is_plain_int32(raw), raw.try_cast("int")).alias(c))
         elif c == "created_at":
-            out.append(F.try_to_timestamp(raw, F.lit(timestamp_format)).alias(c))
+            out.append(parse_utc_timestamp(raw, timestamp_format).alias(c))
         else:
             out.append(raw.alias(c))
     return out
@@ -150,8 +160,8 @@ def _line_problem(fields: str, count: Column, timestamp_format: str) -> Column:
     def bad_int(c: str) -> Column:
         return raw(c).isNotNull() & ~is_plain_int32(raw(c))
 
-    bad_time = raw("created_at").isNotNull() & F.try_to_timestamp(
-        raw("created_at"), F.lit(timestamp_format)
+    bad_time = raw("created_at").isNotNull() & parse_utc_timestamp(
+        raw("created_at"), timestamp_format
     ).isNull()
     return (
         F.when(count != len(EVENT_COLUMNS), F.lit("field_count"))
@@ -225,8 +235,8 @@ def validate_event_lines(
     def bad_int(c: str) -> Column:
         return f(c).isNotNull() & ~is_plain_int32(f(c))
 
-    bad_time = f("created_at").isNotNull() & F.try_to_timestamp(
-        f("created_at"), F.lit(DELIVERY_TIMESTAMP_FORMAT_WITH_FRACTION)
+    bad_time = f("created_at").isNotNull() & parse_utc_timestamp(
+        f("created_at"), DELIVERY_TIMESTAMP_FORMAT_WITH_FRACTION
     ).isNull()
     thirteen = count == len(EVENT_COLUMNS)
     disallowed = (f("traffic_source").isNotNull() & ~allowed(f("traffic_source"), traffic_sources)) | (
