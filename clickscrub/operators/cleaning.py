@@ -47,9 +47,9 @@ def clean_events(
     """Clean one batch (or one batch per ``by`` group).
 
     ``mixed="drop"`` first removes every row of sessions mixing known and
-    missing user ids.  ``validate="if_anonymous"`` returns a batch without
-    any anonymous session exactly as read (no deduplication, no allow-lists);
-    the default ``"always"`` cleans every batch.
+    missing user ids.  ``validate="if_anonymous"`` returns a batch (or each
+    ``by`` group) without any anonymous session exactly as read (no
+    deduplication, no allow-lists); the default ``"always"`` cleans every batch.
     """
     if mixed not in ("keep", "drop"):
         raise ValueError("mixed must be 'keep' or 'drop'")
@@ -57,8 +57,24 @@ def clean_events(
         raise ValueError("validate must be 'always' or 'if_anonymous'")
     if mixed == "drop":
         events = drop_mixed_sessions(events, by)
-    if validate == "if_anonymous" and anonymous_sessions(events, by).isEmpty():
-        return events
+    if validate == "if_anonymous":
+        if not by:
+            if anonymous_sessions(events).isEmpty():
+                return events
+        else:
+            with_anonymous = anonymous_sessions(events, by).select(*by).distinct()
+            passed = events.join(with_anonymous, on=list(by), how="left_anti")
+            to_clean = events.join(with_anonymous, on=list(by), how="left_semi")
+            cleaned = clean_events(
+                to_clean,
+                id_date,
+                by=by,
+                k=k,
+                remainder=remainder,
+                traffic_sources=traffic_sources,
+                event_types=event_types,
+            )
+            return passed.unionByName(cleaned.select(*events.columns))
     imputed = impute_user_ids(events, id_date, by=by, k=k, remainder=remainder)
     deduped = dedupe_events(imputed, keys=[*by, "id", "user_id"])
     return keep_allowed(

@@ -164,3 +164,14 @@ def test_per_date_groups_match_single_batches(spark):
 def test_options_are_checked(spark, option):
     with pytest.raises(ValueError):
         clean_events(frame(spark, BASE), ID_DATE, **option)
+
+
+def test_passthrough_is_decided_per_group(spark):
+    known_only = [r for r in BASE if r[1] is not None]
+    day2 = [(r[0] + 100, *r[1:4], r[4] + dt.timedelta(days=1), *r[5:]) for r in BASE]
+    both = frame(spark, known_only + day2).withColumn("delivery_date", F.to_date("created_at"))
+    out = clean_events(both, F.date_add(F.col("delivery_date"), 1), by=["delivery_date"], validate="if_anonymous")
+    first = sorted(r["id"] for r in out.where(F.col("delivery_date") == dt.date(2024, 1, 30)).collect())
+    second = sorted(r["id"] for r in out.where(F.col("delivery_date") == dt.date(2024, 1, 31)).collect())
+    assert first == [1, 2, 3, 4, 5, 10, 11]  # no anonymous session: rows as read
+    assert second == [101, 102, 103, 104, 105, 106, 107, 108, 109]  # cleaned
