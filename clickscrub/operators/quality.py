@@ -78,3 +78,44 @@ def id_reuse(events: DataFrame) -> DataFrame:
         .where(F.col("user_ids") >= 2)
         .select("id", F.col("user_ids").cast("bigint").alias("user_ids"), "rows")
     )
+
+
+def session_shape_by_kind(events: DataFrame, by: list[str] | tuple[str, ...] = ("delivery_date",)) -> DataFrame:
+    """Per group and session kind, how many sessions there are, how many clicks they
+    have and how long they last.
+
+    A session is ``anonymous`` when any of its rows lacks a user id, else
+    ``known``.  Duration is last minus first click time in minutes, over
+    sessions with at least one click time.  Sessions are summarised first
+    (map-side partial aggregates), so a very long session is never gathered
+    in one task.
+    """
+    by = list(by)
+    per_session = (
+        events.where(F.col("session_id").isNotNull())
+        .groupBy(*by, "session_id")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.count_if(F.col("user_id").isNull()).alias("anonymous_rows"),
+            F.min("created_at").alias("first_click"),
+            F.max("created_at").alias("last_click"),
+        )
+    )
+    # Durations are summed as whole microseconds, so the mean does not depend
+    # on the order in which partial sums are combined.
+    micros = F.unix_micros("last_click") - F.unix_micros("first_click")
+    per_minute = F.lit(60_000_000.0)
+    return (
+        per_session.withColumn(
+            "session_kind", F.when(F.col("anonymous_rows") > 0, F.lit("anonymous")).otherwise(F.lit("known"))
+        )
+        .withColumn("duration_us", micros)
+        .groupBy(*by, "session_kind")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.avg("clicks").alias("avg_clicks"),
+            F.max("clicks").alias("max_clicks"),
+            (F.avg("duration_us") / per_minute).alias("avg_minutes"),
+            (F.max("duration_us") / per_minute).alias("max_minutes"),
+        )
+    )

@@ -221,3 +221,8 @@ def approx_distinct_sessions_by_date(spark: SparkSession, tables_dir: str) -> Da
 def delivery_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered events file: header check and counts of malformed and disallowed lines."""
     return validate_event_lines(read_table(spark, tables_dir, "event_lines"))
+
+
+def session_shape_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: anonymous versus signed-in sessions, their clicks and duration."""
+    return quality.session_shape_by_kind(read_table(spark, tables_dir, "web_events"))
