@@ -175,3 +175,13 @@ def test_passthrough_is_decided_per_group(spark):
     second = sorted(r["id"] for r in out.where(F.col("delivery_date") == dt.date(2024, 1, 31)).collect())
     assert first == [1, 2, 3, 4, 5, 10, 11]  # no anonymous session: rows as read
     assert second == [101, 102, 103, 104, 105, 106, 107, 108, 109]  # cleaned
+
+
+def test_both_ranking_paths_give_the_same_ids(spark, monkeypatch):
+    from clickscrub.operators import identity
+
+    rows = BASE + [row(20 + i, None, f"z{i:03d}", "Email", "home") for i in range(40)]
+    window_ids = sorted(map(tuple, synthetic_id_map(frame(spark, rows), ID_DATE).collect()))
+    monkeypatch.setattr(identity, "WINDOW_RANK_MAX_SESSIONS", 0)
+    range_ids = sorted(map(tuple, synthetic_id_map(frame(spark, rows), ID_DATE).collect()))
+    assert window_ids == range_ids

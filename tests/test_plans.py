@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -28,10 +29,21 @@ IDENTITY_REPORTS = [
 
 
 @pytest.mark.parametrize("report", IDENTITY_REPORTS, ids=lambda f: f.__name__)
-def test_identity_plans_have_no_python_and_no_global_window(spark, tiny_tables, report):
+def test_identity_plans_have_no_python_and_no_unpartitioned_window(spark, tiny_tables, report):
     plan = plan_of(report(spark, tiny_tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "Window" not in plan
+    # A window may only rank within a batch whose size was checked first; never over all rows.
+    assert not re.search(r"Arguments: \[.*\], \[\], \[", plan)
+
+
+def test_large_batches_use_range_numbering(spark, tiny_tables, monkeypatch):
+    from clickscrub.operators import identity
+
+    small = identity_queries.synthetic_id_map(spark, tiny_tables)
+    monkeypatch.setattr(identity, "WINDOW_RANK_MAX_SESSIONS", 0)
+    large = identity_queries.synthetic_id_map(spark, tiny_tables)
+    assert "Window" not in plan_of(large)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
 
 def test_batch_scan_pushes_the_date_filter(spark, tiny_tables):
