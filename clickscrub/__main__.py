@@ -1,6 +1,6 @@
 """Command line: run the cleaning jobs, e.g. with ``spark-submit -m`` or ``python -m clickscrub``.
 
-    python -m clickscrub daily    --landing DIR --out DIR [--date YYYY-MM-DD] [--audit DIR]
+    python -m clickscrub daily    --landing DIR --out DIR [--date YYYY-MM-DD] [--audit DIR] [--quarantine DIR]
     python -m clickscrub daily    --csv-root DIR --out DIR [--date YYYY-MM-DD]
     python -m clickscrub backfill --landing DIR --out DIR --first DATE --last DATE [--audit DIR]
     python -m clickscrub load     --csv-root DIR --landing DIR --quarantine DIR --counts DIR
@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--out", required=True)
     daily.add_argument("--date", type=_date, default=None)
     daily.add_argument("--audit", default=None)
+    daily.add_argument("--quarantine", default=None, help="also write removed rows with their reason here")
 
     backfill = sub.add_parser("backfill", help="rerun the cleaning for every date of a range")
     backfill.add_argument("--landing", required=True)
@@ -71,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
             batch = events_batch(read_landing_batch(spark, args.landing), day)
         else:
             batch = read_daily_batch(spark, args.csv_root, day)
-        run = run_daily(spark, batch, args.out, day, audit_root=args.audit)
+        run = run_daily(spark, batch, args.out, day, audit_root=args.audit, quarantine_root=args.quarantine)
         print(f"wrote {run.output_path}")
     elif args.command == "backfill":
         events = read_landing_batch(spark, args.landing)
