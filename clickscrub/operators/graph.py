@@ -87,19 +87,19 @@ def identity_groups(events: DataFrame) -> DataFrame:
 
     A session never seen with a user id forms its own group without a user.
     """
-    sessions = (
+    ensure_checkpoint_dir(events.sparkSession)
+    # One scan: the distinct (session, user) pairs, NULL users kept for lone sessions.
+    pairs = (
         events.where(F.col("session_id").isNotNull())
-        .select(F.concat(F.lit(SESSION_PREFIX), "session_id").alias("node"))
-        .distinct()
-    )
-    links = (
-        events.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
         .select(
             F.concat(F.lit(SESSION_PREFIX), "session_id").alias("a"),
-            F.concat(F.lit(USER_PREFIX), "user_id").alias("b"),
+            F.when(F.col("user_id").isNotNull(), F.concat(F.lit(USER_PREFIX), "user_id")).alias("b"),
         )
         .distinct()
+        .checkpoint(eager=True)
     )
+    sessions = pairs.select(F.col("a").alias("node")).distinct()
+    links = pairs.where(F.col("b").isNotNull())
     labels = connected_components(links)
     users = labels.where(F.col("node").startswith(USER_PREFIX))
     session_labels = sessions.join(labels, on="node", how="left").select(
