@@ -119,3 +119,54 @@ def session_shape_by_kind(events: DataFrame, by: list[str] | tuple[str, ...] = (
             (F.max("duration_us") / per_minute).alias("max_minutes"),
         )
     )
+
+
+# Width of the time buckets used to match clicks with orders, in microseconds (one hour).
+HOUR_US = 3_600_000_000
+
+
+def purchase_clicks_with_orders(events: DataFrame, orders: DataFrame, window_us: int = HOUR_US) -> DataFrame:
+    """Purchase clicks of signed-in users, each flagged ``has_order`` when the same user
+    placed an order within ``window_us`` microseconds of the click (either side).
+
+    Orders are reduced to one row per (user, time bucket of width ``window_us``)
+    holding their earliest and latest time.  A click matches any order in its
+    own bucket, the previous bucket when that bucket's latest order is close
+    enough, or the next bucket when its earliest order is.  Each lookup joins
+    one row per key, so no click is paired with many orders and no user's
+    orders are gathered in one task.
+    """
+    buckets = (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .select(F.col("user_id").cast("string").alias("user_id"), F.unix_micros("created_at").alias("t"))
+        .groupBy("user_id", F.floor(F.col("t") / F.lit(window_us)).alias("bucket"))
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    )
+    clicks = (
+        events.where(
+            (F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
+        )
+        .select("delivery_date", "user_id", F.unix_micros("created_at").alias("t"))
+        .withColumn("bucket", F.floor(F.col("t") / F.lit(window_us)))
+    )
+
+    def lookup(offset: int, name: str):
+        return buckets.select(
+            "user_id",
+            (F.col("bucket") - F.lit(offset)).alias("bucket"),
+            F.col("first_t").alias(f"{name}_first"),
+            F.col("last_t").alias(f"{name}_last"),
+        )
+
+    joined = (
+        clicks.join(lookup(0, "same"), on=["user_id", "bucket"], how="left")
+        .join(lookup(-1, "prev"), on=["user_id", "bucket"], how="left")
+        .join(lookup(1, "next"), on=["user_id", "bucket"], how="left")
+    )
+    near = F.lit(window_us)
+    has_order = (
+        F.col("same_first").isNotNull()
+        | F.coalesce(F.col("prev_last") >= F.col("t") - near, F.lit(False))
+        | F.coalesce(F.col("next_first") <= F.col("t") + near, F.lit(False))
+    )
+    return joined.select("delivery_date", "user_id", "t", has_order.alias("has_order"))

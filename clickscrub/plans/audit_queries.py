@@ -226,3 +226,16 @@ def delivery_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_shape_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery date: anonymous versus signed-in sessions, their clicks and duration."""
     return quality.session_shape_by_kind(read_table(spark, tables_dir, "web_events"))
+
+
+def purchase_clicks_without_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: purchase clicks of signed-in users, and how many have no order
+    by the same user within an hour, a cross-check of the clicks against the orders export."""
+    flagged = quality.purchase_clicks_with_orders(
+        read_table(spark, tables_dir, "web_events"), read_table(spark, tables_dir, "shop_orders")
+    )
+    return flagged.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("purchase_clicks"),
+        F.count_if("has_order").alias("with_order"),
+        F.count_if(~F.col("has_order")).alias("without_order"),
+    )

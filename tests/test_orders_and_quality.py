@@ -55,3 +55,37 @@ def test_id_reuse_counts_null_as_a_value(spark):
     rows = [ev(1, "a"), ev(1, None), ev(1, "a"), ev(2, "a"), ev(2, "a"), ev(3, "a "), ev(3, "a")]
     got = {r["id"]: (r["user_ids"], r["rows"]) for r in id_reuse(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
     assert got == {1: (2, 3), 3: (2, 2)}
+
+
+def test_purchase_clicks_match_orders_within_an_hour(spark):
+    import random
+
+    from clickscrub.operators.quality import purchase_clicks_with_orders
+
+    rnd = random.Random(4)
+    base = dt.datetime(2025, 9, 15, 0, 0, 0)
+    # Made-up orders and purchase clicks for three users, spread over a day at second precision.
+    orders = [(i, rnd.choice([1, 2, 3]), base + dt.timedelta(seconds=rnd.randrange(86400))) for i in range(60)]
+    clicks = [(i, str(rnd.choice([1, 2, 3, 4])), base + dt.timedelta(seconds=rnd.randrange(86400))) for i in range(300)]
+    edge = base + dt.timedelta(hours=5)
+    orders.append((999, 5, edge))
+    clicks += [(1000, "5", edge + dt.timedelta(seconds=3600)), (1001, "5", edge - dt.timedelta(seconds=3601))]
+    o = spark.createDataFrame(orders, "order_id long, user_id long, created_at timestamp")
+    e = spark.createDataFrame(
+        [(i, u, 1, "s", t, None, None, None, None, None, None, None, "purchase", dt.date(2025, 9, 15), "f")
+         for i, u, t in clicks],
+        "id long, user_id string, sequence_number int, session_id string, created_at timestamp, ip_address string, "
+        "city string, state string, postal_code string, browser string, traffic_source string, uri string, "
+        "event_type string, delivery_date date, source_file string",
+    )
+    got = sorted((r["user_id"], r["t"], r["has_order"]) for r in purchase_clicks_with_orders(e, o).collect())
+
+    def micros(t):
+        return int((t - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+
+    expected = sorted(
+        (u, micros(t), any(str(ou) == u and abs(micros(ot) - micros(t)) <= 3_600_000_000 for _, ou, ot in orders))
+        for _, u, t in clicks
+    )
+    assert got == expected
+    assert any(flag for _, _, flag in got) and not all(flag for _, _, flag in got)
