@@ -138,6 +138,11 @@ def synthetic_id_map(
     every session gets an id, the last one possibly holding fewer than k
     sessions; with ``remainder="null"`` only floor(n / k) ids exist and the
     last n mod k sessions get NULL.
+
+    The per-batch figures (k, n) are computed first and collected (one row per
+    batch, size-checked).  Batches with at most ``WINDOW_RANK_MAX_SESSIONS``
+    anonymous sessions are ranked by a window within the batch; larger ones by
+    the range-partitioned numbering, so no task ever holds an unbounded batch.
     """
     if remainder not in ("assign", "null"):
         raise ValueError("remainder must be 'assign' or 'null'")
