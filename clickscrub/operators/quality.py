@@ -136,10 +136,14 @@ def purchase_clicks_with_orders(events: DataFrame, orders: DataFrame, window_us:
     one row per key, so no click is paired with many orders and no user's
     orders are gathered in one task.
     """
+    def bucket_of(t: str):
+        # Exact floor division of whole microseconds, also for times before 1970.
+        return (F.col(t) - F.pmod(F.col(t), F.lit(window_us))).cast("long") / F.lit(window_us)
+
     buckets = (
         orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .select(F.col("user_id").cast("string").alias("user_id"), F.unix_micros("created_at").alias("t"))
-        .groupBy("user_id", F.floor(F.col("t") / F.lit(window_us)).alias("bucket"))
+        .groupBy("user_id", bucket_of("t").cast("long").alias("bucket"))
         .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
     clicks = (
@@ -147,7 +151,7 @@ def purchase_clicks_with_orders(events: DataFrame, orders: DataFrame, window_us:
             (F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
         )
         .select("delivery_date", "user_id", F.unix_micros("created_at").alias("t"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(window_us)))
+        .withColumn("bucket", bucket_of("t").cast("long"))
     )
 
     def lookup(offset: int, name: str):
