@@ -23,9 +23,6 @@ from clickscrub.session import ensure_checkpoint_dir
 SESSION_PREFIX = "s"
 USER_PREFIX = "u"
 
-# Safety stop; the rounds needed grow with log^2 of the node count.
-MAX_ROUNDS = 200
-
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as ``(hi, lo)`` with ``lo < hi``, no loops, no repeats."""
@@ -60,23 +57,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is the smaller end of one edge and the larger end of another."""
-    centers = edges.select(F.col("lo").alias("node"))
-    leaves = edges.select(F.col("hi").alias("node"))
-    return centers.join(leaves, on="node", how="left_semi").isEmpty()
+    """True when every leaf has exactly one centre and no centre is itself a leaf."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("as_leaf"), F.lit(0).alias("as_centre")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("as_leaf"), F.lit(1).alias("as_centre"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("as_leaf").alias("leaf"), F.max("as_centre").alias("centre"))
+    return roles.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the
-    smallest node of its component.  ``edges`` has string columns ``a`` and ``b``."""
+    smallest node of its component.  ``edges`` has columns ``a`` and ``b`` of one orderable type."""
     ensure_checkpoint_dir(edges.sparkSession)
     current = _normalized(edges)
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centers = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return leaves.unionByName(centers)
