@@ -135,7 +135,7 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word after one space, as 32-bit integers."""
-        words = [SPACE + word.replace(" ", SPACE) if word else "" for word in words]
+        words = [SPACE + word.replace(" ", SPACE) for word in words]
         ends = np.cumsum([len(word) + 1 for word in words]).tolist()
         text = "".join(word + SEPARATOR for word in words)
         last: list[int] = [self.BEGIN] * (len(text) + 1)
@@ -191,7 +191,7 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
                 batch = whole.slice(first, TEXTS_AT_ONCE)
                 words = [spaced_words(text or "") for text in batch.column(place).to_pylist()]
                 known.learn(set().union(*words))
-                ids = [b"".join(map(known.__getitem__, text)) if text != [""] else b"" for text in words]
+                ids = [b"".join(map(known.__getitem__, text)) for text in words]
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(

@@ -36,17 +36,21 @@ def spaced_words(text: str) -> list[str]:
     """Cut a text into words whose tokens, one after the other, are the text's tokens.
 
     The model puts one space before every text it encodes; that space stands for
-    the one before each word here.  More spaces belong to the word after them.
+    the one before each word here.  More spaces belong to the word after them;
+    an empty word is one space at the end of the text.
     """
+    if not text:
+        return []
     text = text.replace("▁", " ")
     words = text.split(" ")
-    return [word[1:] for word in _SPACED.findall(" " + text)] if "" in words and text else words
+    return [word[1:] for word in _SPACED.findall(" " + text)] if "" in words else words
 
 
 @functools.lru_cache(maxsize=2)
 def _lengths(model_file: str) -> WordValues:
+    """Token counts of words, each after one space; the space alone is a token as well."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return WordValues(lambda words: map(len, model.encode(words, num_threads=1)))
+    return WordValues(lambda words: (len(ids) or 1 for ids in model.encode(words, num_threads=1)))
 
 
 def frequent_word_lengths(docs: DataFrame, model_file: str, text_col: str = "text") -> dict[str, int]:
@@ -66,8 +70,7 @@ def frequent_word_lengths(docs: DataFrame, model_file: str, text_col: str = "tex
     for row in docs.select(text_col).sample(fraction, seed=7).mapInArrow(common, "word string, n bigint").collect():
         total[row["word"]] += row["n"]
     words = [word for word, _ in total.most_common(FREQUENT_WORDS)]
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return dict(zip(words, map(len, model.encode(words, num_threads=1))))
+    return dict(zip(words, _lengths(model_file).evaluate(words)))
 
 
 def count_tokens(
