@@ -42,7 +42,7 @@ MAX_DEVIATIONS = 1.5
 # Longer words are read in overlapping parts, each long enough for any insult.
 PART, STEP = 32, 16
 TEXTS_AT_ONCE = 500
-ROWS_AT_ONCE = 200
+ROWS_AT_ONCE = 1_000
 # Weaker likeness to insults does not count.
 MIN_STRENGTH = 0.5
 
@@ -81,12 +81,37 @@ def triples(parts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         yield ids[inside], owner[:count][inside], weight
 
 
-def kernel_features(parts: list[str]) -> np.ndarray:
-    """Rows of weighted triple counts, scaled so that each word's kernel with itself is about 1."""
-    table = np.zeros((len(parts), 1 << HASH_BITS), np.float32)
-    for ids, owner, weight in triples(parts):
-        np.add.at(table, (owner, ids), weight)
-    return table / np.maximum(_norms(parts), 1e-9)[:, None]
+class Landmarks:
+    """Landmark words by their weighted triples, scaled so that a word's kernel with itself is about 1.
+
+    Only the triples that landmarks have get a row; all others share one of zeros.
+    """
+
+    def __init__(self, parts: list[str]):
+        self.count = len(parts)
+        found = list(triples(parts))
+        used = np.unique(np.concatenate([ids for ids, _, _ in found]))
+        self.place = np.full(1 << HASH_BITS, len(used), np.int32)
+        self.place[used] = np.arange(len(used))
+        self.rows = np.zeros((len(used) + 1, len(parts)), np.float32)
+        for ids, owner, weight in found:
+            np.add.at(self.rows, (self.place[ids], owner), weight)
+        self.rows /= np.maximum(_norms(parts), 1e-9).astype(np.float32)
+
+    def kernel(self, parts: list[str]) -> np.ndarray:
+        """The kernel of each part with each landmark."""
+        values = np.zeros((len(parts), self.count))
+        for first in range(0, len(parts), ROWS_AT_ONCE):
+            some = parts[first : first + ROWS_AT_ONCE]
+            for ids, owner, weight in triples(some):
+                owners, starts = np.unique(owner, return_index=True)
+                if len(owners):
+                    values[first + owners] += weight * np.add.reduceat(self.rows[self.place[ids]], starts, axis=0)
+        return values / np.maximum(_norms(parts), 1e-9)[:, None]
+
+    def weights_of_triples(self, weights: np.ndarray) -> np.ndarray:
+        """A weighted sum of landmarks, folded into one weight per triple."""
+        return (self.rows @ weights)[self.place]
 
 
 def _norms(parts: list[str]) -> np.ndarray:
@@ -102,7 +127,7 @@ class ToxicityModel:
 
     weights: np.ndarray
     bias: float
-    kinds: np.ndarray  # kernel features of one landmark per kind
+    kinds: Landmarks | None
     evidence: np.ndarray
     text_weights: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
@@ -121,10 +146,8 @@ class ToxicityModel:
     def kind_of(self, words: list[str]) -> np.ndarray:
         """The most similar kind of insult for each word."""
         parts, owners = word_parts(words)
-        likeness = np.zeros((len(words), len(self.kinds)))
-        for first in range(0, len(parts), ROWS_AT_ONCE):
-            some = slice(first, first + ROWS_AT_ONCE)
-            np.maximum.at(likeness, owners[some], kernel_features(parts[some]) @ self.kinds.T)
+        likeness = np.zeros((len(words), self.kinds.count))
+        np.maximum.at(likeness, owners, self.kinds.kernel(parts))
         return likeness.argmax(axis=1)
 
     def word_evidence(self, words: list[str]) -> list[float]:
@@ -154,7 +177,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = [word for word in set(words_of(text)) if len(word) <= PART]
+                words = [word for word in set(words_of(text)) if len(word) <= PART - 2]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words, pa.string()), pa.array([toxic] * len(words), pa.int64())], names=["word", "toxic"]
                 )
@@ -174,7 +197,7 @@ def _training_words(counts: DataFrame, toxic_share: float) -> tuple[list[str], l
     return found[0], sorted(set(found[1] + found[2]))
 
 
-def _kind_evidence(counts: DataFrame, model: ToxicityModel, toxic: int, clean: int) -> np.ndarray:
+def _kind_evidence(counts: DataFrame, model: ToxicityModel, insults: list[str], toxic: int, clean: int) -> np.ndarray:
     """Log ratio of each kind's frequency in toxic and clean texts, with similar kinds taken together."""
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
@@ -190,10 +213,10 @@ def _kind_evidence(counts: DataFrame, model: ToxicityModel, toxic: int, clean: i
                 )
 
     totals = counts.mapInArrow(kinds, "kind bigint, texts bigint, toxic bigint").groupBy("kind").sum("texts", "toxic")
-    found = np.zeros((len(model.kinds), 2))
+    found = np.zeros((model.kinds.count, 2))
     for kind, texts, toxic_texts in totals.collect():
         found[kind] = toxic_texts, texts - toxic_texts
-    pooled = (model.kinds @ model.kinds.T) ** 2 @ found
+    pooled = model.kinds.kernel(word_parts(insults)[0]) ** 2 @ found
     return np.maximum(0, np.log((pooled[:, 0] + 0.5) / (toxic + 1)) - np.log((pooled[:, 1] + 0.5) / (clean + 1)))
 
 
@@ -236,8 +259,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     counts = _word_counts(sample)
     insults, others = _training_words(counts, toxic / max(1, texts))
     model = _fit_words(insults, others)
-    if len(model.kinds):
-        model.evidence = _kind_evidence(counts, model, toxic, texts - toxic)
+    if model.kinds:
+        model.evidence = _kind_evidence(counts, model, insults[: LANDMARKS // 2], toxic, texts - toxic)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,20 +278,19 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
 
 
 def _fit_words(insults: list[str], others: list[str]) -> ToxicityModel:
-    """Train the machine on single words, with landmarks from both kinds."""
+    """Train the machine on single words, with landmarks from both sides; each landmark insult is a kind."""
     if not insults or not others:
-        return ToxicityModel(np.zeros(1 << HASH_BITS), -1.0, np.zeros((0, 1 << HASH_BITS)), np.zeros(0))
+        return ToxicityModel(np.zeros(1 << HASH_BITS), -1.0, None, np.zeros(0))
     half = LANDMARKS // 2
-    landmarks = [insults[:half], others[:: len(others) // half + 1]]
-    anchors = np.concatenate([kernel_features(word_parts(some)[0]) for some in landmarks])
-    kernel = anchors @ anchors.T
-    values, vectors = np.linalg.eigh(kernel + 1e-3 * np.eye(len(kernel)))
-    whiten = vectors / np.sqrt(values) @ vectors.T
+    chosen = word_parts(insults[:half] + others[:: len(others) // half + 1])[0]
+    landmarks = Landmarks(chosen)
+    values, vectors = np.linalg.eigh(landmarks.kernel(chosen) + 1e-3 * np.eye(len(chosen)))
+    whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     parts, owners = word_parts(insults + others)
-    rows = [kernel_features(parts[i : i + ROWS_AT_ONCE]) @ anchors.T for i in range(0, len(parts), ROWS_AT_ONCE)]
-    weights = _support_vectors(np.concatenate(rows) @ whiten, np.where(owners < len(insults), 1.0, -1.0))
-    kinds = anchors[: len(word_parts(landmarks[0])[0])]
-    return ToxicityModel((whiten @ weights[:-1]) @ anchors, float(weights[-1]), kinds, np.zeros(len(kinds)))
+    signs = np.where(owners < len(insults), 1.0, -1.0)
+    *weights, bias = _support_vectors(landmarks.kernel(parts) @ whiten, signs)
+    kinds = Landmarks(word_parts(insults[:half])[0])
+    return ToxicityModel(landmarks.weights_of_triples(whiten @ np.array(weights)), bias, kinds, np.zeros(kinds.count))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
