@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from clickscrub.session import ensure_checkpoint_dir
 
-# Node ids: a kind prefix keeps a session and a user with the same text apart.
-SESSION_PREFIX = "s"
-USER_PREFIX = "u"
-
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as ``(hi, lo)`` with ``lo < hi``, no loops, no repeats."""
@@ -82,41 +78,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def identity_groups(events: DataFrame) -> DataFrame:
     """One row per non-NULL session: its group's smallest user id, session and user counts.
 
-    A session never seen with a user id forms its own group without a user.
+    Only users who share a session can join groups, so the component search
+    runs over those few; every other session belongs to its only user.  A
+    session never seen with a user id forms its own group without a user.
     """
     ensure_checkpoint_dir(events.sparkSession)
-    # One scan: the distinct (session, user) pairs, NULL users kept for lone sessions.
-    pairs = (
-        events.where(F.col("session_id").isNotNull())
-        .select(
-            F.concat(F.lit(SESSION_PREFIX), "session_id").alias("a"),
-            F.when(F.col("user_id").isNotNull(), F.concat(F.lit(USER_PREFIX), "user_id")).alias("b"),
-        )
-        .distinct()
-        .checkpoint(eager=True)
+    pairs = events.where(F.col("session_id").isNotNull()).select("session_id", "user_id").distinct().checkpoint(eager=True)
+    sessions = pairs.groupBy("session_id").agg(F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user"))
+    shared = sessions.where(F.col("first_user") != F.col("last_user"))
+    links = (
+        pairs.join(shared, on="session_id")
+        .where(F.col("user_id") != F.col("first_user"))
+        .select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
     )
-    sessions = pairs.select(F.col("a").alias("node")).distinct()
-    links = pairs.where(F.col("b").isNotNull())
-    labels = connected_components(links)
-    users = labels.where(F.col("node").startswith(USER_PREFIX))
-    session_labels = sessions.join(labels, on="node", how="left").select(
-        "node", F.coalesce("component", "node").alias("component")
+    merged = connected_components(links).checkpoint(eager=True)
+
+    users = pairs.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("node")).distinct()
+    group_users = (
+        users.join(merged, on="node", how="left")
+        .groupBy(F.coalesce("component", "node").alias("group_user"))
+        .agg(F.count(F.lit(1)).alias("group_users"))
     )
-    per_group = (
-        session_labels.groupBy("component")
-        .agg(F.count(F.lit(1)).alias("group_sessions"))
-        .join(
-            users.groupBy("component").agg(
-                F.min(F.expr(f"substring(node, {len(USER_PREFIX) + 1})")).alias("group_user"),
-                F.count(F.lit(1)).alias("group_users"),
-            ),
-            on="component",
-            how="left",
-        )
+    labelled = sessions.join(merged, on=F.col("first_user") == F.col("node"), how="left").select(
+        "session_id", F.coalesce("component", "first_user").alias("group_user")
     )
-    return session_labels.join(per_group, on="component").select(
-        F.expr(f"substring(node, {len(SESSION_PREFIX) + 1})").alias("session_id"),
+    group_sessions = labelled.groupBy("group_user").agg(F.count(F.lit(1)).alias("group_sessions"))
+    groups = group_users.join(group_sessions, on="group_user")
+    return labelled.join(groups, on="group_user", how="left").select(
+        "session_id",
         "group_user",
-        "group_sessions",
+        F.coalesce("group_sessions", F.lit(1)).alias("group_sessions"),
         F.coalesce("group_users", F.lit(0)).alias("group_users"),
     )

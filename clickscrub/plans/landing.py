@@ -37,6 +37,11 @@ def parse_deliveries(spark: SparkSession, paths, timestamp_format: str = DELIVER
     return parse_event_lines(lines.select("line", date, name), "line", timestamp_format)
 
 
+def _empty_date(rows: DataFrame, path: str, date) -> None:
+    """Replace one date's earlier rows by none; writing by partitions leaves a date without rows as it was."""
+    rows.drop("delivery_date").limit(0).write.mode("overwrite").parquet(f"{path}/delivery_date={date}")
+
+
 def load_deliveries(
     spark: SparkSession,
     paths,
@@ -63,6 +68,12 @@ def load_deliveries(
         write_date_partitions(good, landing_path, "delivery_date")
         write_date_partitions(bad, quarantine_path, "delivery_date")
         write_date_partitions(counts, counts_path, "delivery_date")
+        dates = counts.groupBy("delivery_date").agg(F.sum("loaded_lines"), F.sum("quarantined_lines")).collect()
+        for date, loaded, quarantined in dates:
+            if not loaded:
+                _empty_date(good, landing_path, date)
+            if not quarantined:
+                _empty_date(bad, quarantine_path, date)
     finally:
         parsed.unpersist()
     return LandingLoad(landing_path, quarantine_path, spark.read.parquet(counts_path))

@@ -72,6 +72,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/clickscrub/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`work_dir` named, once its rows are no longer needed."""
+    if "/clickscrub/" not in path:
+        raise ValueError(f"not a work folder: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def bounded_local_copy(df, max_rows: int):
     """Collect a small summary table and return it as a local (broadcastable) frame.
 
