@@ -32,6 +32,8 @@ SPACE = "▁"
 # Stands between words; no piece holds one.
 SEPARATOR = "\n"
 TEXTS_AT_ONCE = 500
+# Remembered pairs of pieces, about 100 bytes each.
+MOST_NEIGHBOURS = 1_000_000
 # Bytes of a suffix-array key for each character.
 _CODE_BYTES = 2
 
@@ -145,6 +147,8 @@ class PieceModel:
         inside[np.array(ends, np.int64) - 1] = False
         starts, pieces = starts[inside[starts]], pieces[inside[starts]]
         neighbours, many = self.neighbours, len(self.lengths)
+        if len(neighbours) > MOST_NEIGHBOURS:
+            neighbours.clear()
         for start, end, piece in zip(starts.tolist(), (starts + self.lengths[pieces]).tolist(), pieces.tolist()):
             pair = last[start] * many + piece
             fits = neighbours.get(pair)
