@@ -32,12 +32,27 @@ SPACE = "▁"
 # Stands between words; no piece holds one.
 SEPARATOR = "\n"
 TEXTS_AT_ONCE = 500
+# New words are indexed in runs of about so many characters, as an index takes some hundred bytes for each.
+CHARACTERS_AT_ONCE = 200_000
 # Remembered pairs of pieces, about 100 bytes each.
 MOST_NEIGHBOURS = 1_000_000
 # Bytes of a suffix-array key for each character.
 _CODE_BYTES = 2
 
 
+def written_pieces(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in a text, in UTF-8; nothing for special ids."""
+    ids = range(model.get_piece_size())
+    return [
+        bytes([int(piece[3:5], 16)])
+        if model.is_byte(i)
+        else b""
+        if model.is_control(i) or model.is_unknown(i)
+        else piece.replace(SPACE, " ").encode()
+        for i, piece in zip(ids, map(model.id_to_piece, ids))
+    ]
+
+
 class PieceModel:
     """Pieces of a BPE model with their merge order."""
 
@@ -48,9 +63,6 @@ class PieceModel:
         self.byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.pieces = [model.id_to_piece(i) for i in ids]
         self.rank = {self.pieces[i]: -model.get_score(i) for i in ids if i not in special}
-        self.written = [b"" if i in special else piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.pieces)]
-        for value, i in enumerate(self.byte_ids):
-            self.written[i] = bytes([value])
 
         # Two more ids: the start of a word, and a character that is no piece.
         self.BEGIN, self.UNKNOWN = len(self.pieces), len(self.pieces) + 1
@@ -135,8 +147,19 @@ class PieceModel:
             for b, b_until in self.edge_parts(right, 0)
         )
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word after one space, as 32-bit integers."""
+        run, characters = [], 0
+        for word in words:
+            run.append(word)
+            characters += len(word)
+            if characters >= CHARACTERS_AT_ONCE:
+                yield from self._encode_run(run)
+                run, characters = [], 0
+        if run:
+            yield from self._encode_run(run)
+
+    def _encode_run(self, words: list[str]) -> list[bytes]:
         words = [SPACE + word.replace(" ", SPACE) for word in words]
         ends = np.cumsum([len(word) + 1 for word in words]).tolist()
         text = "".join(word + SEPARATOR for word in words)
@@ -179,6 +202,11 @@ def _model(model_file: str) -> tuple[PieceModel, WordValues]:
     return model, WordValues(model.encode_words)
 
 
+@functools.lru_cache(maxsize=2)
+def _written(model_file: str) -> list[bytes]:
+    return written_pieces(sentencepiece.SentencePieceProcessor(model_file=model_file))
+
+
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text in ``ids_col``, replacing a column of that name.
 
@@ -212,7 +240,7 @@ def decode(tokens: DataFrame, model_file: str, ids_col: str = "ids", text_col: s
     place = tokens.columns.index(ids_col)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = _model(model_file)[0].written
+        written = _written(model_file)
         for batch in batches:
             texts = []
             for ids in batch.column(place):
