@@ -2,10 +2,12 @@
 
     python -m clickscrub daily    --landing DIR --out DIR [--date YYYY-MM-DD] [--audit DIR] [--quarantine DIR]
     python -m clickscrub daily    --csv-root DIR --out DIR [--date YYYY-MM-DD]
-    python -m clickscrub backfill --landing DIR --out DIR --first DATE --last DATE [--audit DIR]
+    python -m clickscrub backfill (--landing DIR | --csv-root DIR) --out DIR --first DATE --last DATE [--audit DIR]
     python -m clickscrub load     --csv-root DIR --landing DIR --quarantine DIR --counts DIR
     python -m clickscrub ingest   (--landing DIR | --csv-root DIR) --out DIR --checkpoint DIR
 
+``daily`` and ``backfill`` also take ``--drop-mixed``, to leave out sessions with and
+without a user id, and ``--pass-through``, to keep dates without anonymous sessions as read.
 Without ``--date`` the daily run takes yesterday's delivery, like a scheduled run.
 """
 
@@ -17,7 +19,7 @@ import datetime as dt
 from clickscrub.plans.daily import run_backfill, run_daily
 from clickscrub.plans.landing import load_deliveries
 from clickscrub.session import build_session
-from clickscrub.sources.csv_files import all_dates_glob, default_batch_date, read_daily_batch
+from clickscrub.sources.csv_files import all_dates_glob, default_batch_date, read_daily_batch, read_deliveries
 from clickscrub.sources.tables import events_batch
 from clickscrub.streaming.ingest import start_csv_ingest, start_incremental_ingest
 from clickscrub.streaming.sources import read_landing_batch
@@ -41,12 +43,18 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--quarantine", default=None, help="also write removed rows with their reason here")
 
     backfill = sub.add_parser("backfill", help="rerun the cleaning for every date of a range")
-    backfill.add_argument("--landing", required=True)
+    history = backfill.add_mutually_exclusive_group(required=True)
+    history.add_argument("--landing")
+    history.add_argument("--csv-root")
     backfill.add_argument("--out", required=True)
     backfill.add_argument("--first", type=_date, required=True)
     backfill.add_argument("--last", type=_date, required=True)
     backfill.add_argument("--audit", default=None)
 
+    for job in (daily, backfill):
+        job.add_argument("--drop-mixed", dest="mixed", action="store_const", const="drop", default="keep")
+        job.add_argument("--pass-through", dest="validate", action="store_const", const="if_anonymous", default="always")
+
     load = sub.add_parser("load", help="load CSV deliveries into the landing table, quarantining bad lines")
     load.add_argument("--csv-root", required=True)
     load.add_argument("--landing", required=True)
@@ -72,11 +80,29 @@ def main(argv: list[str] | None = None) -> None:
             batch = events_batch(read_landing_batch(spark, args.landing), day)
         else:
             batch = read_daily_batch(spark, args.csv_root, day)
-        run = run_daily(spark, batch, args.out, day, audit_root=args.audit, quarantine_root=args.quarantine)
+        run = run_daily(
+            spark,
+            batch,
+            args.out,
+            day,
+            audit_root=args.audit,
+            quarantine_root=args.quarantine,
+            mixed=args.mixed,
+            validate=args.validate,
+        )
         print(f"wrote {run.output_path}")
     elif args.command == "backfill":
-        events = read_landing_batch(spark, args.landing)
-        run = run_backfill(spark, events, args.out, args.first, args.last, audit_root=args.audit)
+        events = read_landing_batch(spark, args.landing) if args.landing else read_deliveries(spark, args.csv_root)
+        run = run_backfill(
+            spark,
+            events,
+            args.out,
+            args.first,
+            args.last,
+            audit_root=args.audit,
+            mixed=args.mixed,
+            validate=args.validate,
+        )
         print(f"rebuilt {len(run.dates)} dates; no input for {[str(d) for d in run.missing_dates]}")
     elif args.command == "load":
         load_deliveries(spark, all_dates_glob(args.csv_root), args.landing, args.quarantine, args.counts)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscrub.functions.columns import as_date, half_even_k, synthetic_user_id
@@ -30,10 +30,6 @@ _BATCH = "__batch"
 # Largest per-group figures table that is broadcast into the id map.
 FIGURES_BROADCAST_ROWS = 100_000
 
-# A batch with at most this many anonymous sessions is ranked inside one task
-# (a window per batch); larger batches use the range-partitioned numbering.
-WINDOW_RANK_MAX_SESSIONS = 1_000_000
-
 
 def _keyed(events: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if by:
@@ -139,10 +135,7 @@ def synthetic_id_map(
     sessions; with ``remainder="null"`` only floor(n / k) ids exist and the
     last n mod k sessions get NULL.
 
-    The per-batch figures (k, n) are computed first and collected (one row per
-    batch, size-checked).  Batches with at most ``WINDOW_RANK_MAX_SESSIONS``
-    anonymous sessions are ranked by a window within the batch; larger ones by
-    the range-partitioned numbering, so no task ever holds an unbounded batch.
+    Sessions are numbered range by range, so no task ever holds a whole batch.
     """
     if remainder not in ("assign", "null"):
         raise ValueError("remainder must be 'assign' or 'null'")
@@ -150,25 +143,14 @@ def synthetic_id_map(
     return _unkeyed(_id_map(keyed, keys, id_date, k, remainder))
 
 
-def _rank_sessions(keyed: DataFrame, keys: list[str], largest_batch: int | None) -> DataFrame:
-    """Rank anonymous sessions per batch; one task per batch only when its size is known small."""
-    sessions = anonymous_sessions(keyed, keys)
-    if largest_batch is not None and largest_batch <= WINDOW_RANK_MAX_SESSIONS:
-        order = Window.partitionBy(*keys).orderBy("session_id")
-        return sessions.withColumn("session_rank", F.row_number().over(order).cast("bigint"))
-    return row_number_in_order(sessions, ["session_id"], by=keys, name="session_rank")
-
-
 def _id_map(keyed: DataFrame, keys: list[str], id_date, k: int | None, remainder: str) -> DataFrame:
-    figures = _figures(keyed, keys, k).select(*keys, "k", "ids_floor", "anonymous_sessions")
+    figures = _figures(keyed, keys, k).select(*keys, "k", "ids_floor")
     local = bounded_local_copy(figures, FIGURES_BROADCAST_ROWS)
-    largest = None
     if local is not None:
-        largest = max((r["anonymous_sessions"] for r in local.collect()), default=0)
         figures = F.broadcast(local)
-    ranked = _rank_sessions(keyed, keys, largest)
+    ranked = row_number_in_order(anonymous_sessions(keyed, keys), ["session_id"], by=keys, name="session_rank")
     slot = F.expr("(session_rank - 1) div k")
-    mapped = ranked.join(figures.drop("anonymous_sessions"), on=keys, how="inner").withColumn("slot", slot)
+    mapped = ranked.join(figures, on=keys, how="inner").withColumn("slot", slot)
     text = synthetic_user_id(F.col("slot"), as_date(id_date))
     if remainder == "null":
         text = F.when(F.col("slot") < F.col("ids_floor"), text)

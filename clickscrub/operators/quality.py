@@ -28,11 +28,18 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 def sequence_gaps(events: DataFrame) -> DataFrame:
     """Sessions whose sequence numbers are not exactly 1..m (m = distinct rows of the session).
 
-    Exact repeated rows count once.  A NULL sequence number always fails the
+    Exact repeated rows count once; a hash stands for the whole row, so long
+    values are not shuffled.  A NULL sequence number always fails the
     session.  All figures come from aggregates with map-side partial steps, so
     a very long session does not have to fit in one task.
     """
-    rows = events.where(F.col("session_id").isNotNull()).distinct()
+    # NULL columns are left out of the JSON text, so it differs from that of an empty text.
+    whole_row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in events.columns]))
+    rows = (
+        events.where(F.col("session_id").isNotNull())
+        .select("session_id", "sequence_number", F.sha2(whole_row, 256).alias("row_hash"))
+        .distinct()
+    )
     seq = F.col("sequence_number")
     stats = rows.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("clicks"),

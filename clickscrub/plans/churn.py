@@ -12,9 +12,10 @@ computed only from data before ``t``:
 Training uses the snapshot ``cutoff = last order time - horizon_days``: a
 customer with an order before the cutoff is *churned* when they place no
 order in the ``horizon_days`` after it.  A logistic regression (Spark ML,
-trained in parallel) is fit on a random 80% of those customers and its area
-under the ROC curve is measured on the other 20%.  Every customer is then
-scored with features as of the last order time.  All features are grouped
+trained in parallel) is fit on 80% of those customers, chosen by a hash of
+their id, and its area under the ROC curve is measured on the other 20%.
+Every customer who ever bought is then scored with features as of the last
+order time; the others have no risk, as they cannot stop buying.  All features are grouped
 aggregates and joins keyed by user, so the job scales with the tables.
 """
 
@@ -69,7 +70,7 @@ def customer_features(
     lines: DataFrame,
     events: DataFrame,
     as_of: dt.datetime,
-    activity_days: int = 30,
+    activity_days: int = 14,
 ) -> DataFrame:
     """One row per customer account with features computed from data before ``as_of``."""
     t = F.lit(as_of).cast("timestamp")
@@ -169,26 +170,33 @@ def train_churn_model(
     lines: DataFrame,
     events: DataFrame,
     *,
-    horizon_days: int = 90,
-    activity_days: int = 30,
-    seed: int = 42,
+    horizon_days: int = 14,
+    activity_days: int = 14,
 ) -> ChurnModel:
-    """Fit on the cutoff snapshot, report hold-out AUC, score every customer as of the last order."""
+    """Fit on the cutoff snapshot, report hold-out AUC, score every customer as of the last order.
+
+    The click history must reach back ``horizon_days + activity_days`` for the
+    model to learn from clicks; the defaults suit a history of one month.
+    """
     last = orders.agg(F.max("created_at").alias("t")).first()["t"]
     cutoff = last - dt.timedelta(days=horizon_days)
     train_rows = customer_features(users, orders, lines, events, cutoff, activity_days).join(
         churn_labels(orders, cutoff, horizon_days), on="user_id"
-    )
-    train, holdout = train_rows.randomSplit([0.8, 0.2], seed=seed)
-    model = _pipeline().fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="churned", metricName="areaUnderROC")
-    auc = float(evaluator.evaluate(model.transform(holdout)))
+    ).persist()
+    held_out = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    try:
+        model = _pipeline().fit(train_rows.where(~held_out))
+        evaluator = BinaryClassificationEvaluator(labelCol="churned", metricName="areaUnderROC")
+        auc = float(evaluator.evaluate(model.transform(train_rows.where(held_out))))
+    finally:
+        train_rows.unpersist()
     current = customer_features(users, orders, lines, events, last, activity_days)
+    bought = F.col("orders") > 0
     scores = model.transform(current).select(
         "user_id",
         F.col("orders").cast("bigint").alias("orders"),
-        "days_since_last_order",
-        vector_to_array("probability")[1].alias("churn_risk"),
+        F.when(bought, F.col("days_since_last_order")).alias("days_since_last_order"),
+        F.when(bought, vector_to_array("probability")[1]).alias("churn_risk"),
     )
     return ChurnModel(model, cutoff, last, auc, scores)
 

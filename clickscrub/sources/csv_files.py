@@ -48,6 +48,13 @@ def _csv_options(timestamp_format: str) -> dict[str, str]:
     }
 
 
+def _blank_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines without any visible character, which Spark's CSV reader passes over."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
+    return lines.where(F.col("line").rlike(r"\A[\x00-\x20]*\z"))
+
+
 def batch_glob(root: str, batch_date: dt.date | str, pattern: str = EVENT_FILE_GLOB) -> str:
     """Path glob of one date folder's event files."""
     return f"{root.rstrip('/')}/{batch_date}/{pattern}"
@@ -63,13 +70,20 @@ def read_events_csv(
     paths: str | Sequence[str],
     schema: T.StructType = EVENT_CSV_SCHEMA,
     timestamp_format: str = DELIVERY_TIMESTAMP_FORMAT,
+    file_path: str | None = None,
 ) -> DataFrame:
     """Typed scan with the declared schema; header names are ignored and fields bind by position.
 
     A value that does not parse as its type becomes NULL and the row stays;
-    missing trailing fields are NULL and extra fields are ignored.
+    missing trailing fields are NULL and extra fields are ignored.  A blank
+    line gives a row of NULLs.  ``file_path`` names a column for the path of
+    each row's file.
     """
-    return spark.read.options(**_csv_options(timestamp_format)).schema(schema).csv(paths)
+    path = [F.col("_metadata.file_path").alias(file_path)] if file_path else []
+    rows = spark.read.options(**_csv_options(timestamp_format)).schema(schema).csv(paths).select("*", *path)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    blank = _blank_lines(spark, paths).select(*nulls, *[F.col("file_path").alias(file_path) for _ in path])
+    return rows.unionByName(blank)
 
 
 def read_daily_batch(
@@ -87,6 +101,18 @@ def read_daily_batch(
     return read_events_csv(spark, batch_glob(root, batch_date), schema, timestamp_format)
 
 
+def read_deliveries(
+    spark: SparkSession,
+    root: str,
+    dates: Sequence[dt.date] | None = None,
+    timestamp_format: str = DELIVERY_TIMESTAMP_FORMAT,
+) -> DataFrame:
+    """Clicks of several date folders (default: all) with their ``delivery_date`` and 64-bit ids."""
+    paths = all_dates_glob(root) if dates is None else [batch_glob(root, d) for d in dates]
+    files = read_events_csv(spark, paths, timestamp_format=timestamp_format, file_path="file_path")
+    return files.select(delivery_of("file_path")[0], F.col("id").cast("bigint").alias("id"), *EVENT_COLUMNS[1:])
+
+
 def default_batch_date(run_date: dt.date | None = None) -> dt.date:
     """The batch a scheduled run processes: the day before the run date."""
     return (run_date or dt.date.today()) - dt.timedelta(days=1)
@@ -106,14 +132,16 @@ def read_raw_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
     The CSV reader drops each file's header line (also when a large file is
     split across tasks); quoting is switched off and the separator never
-    occurs, so each line arrives whole as ``line``.
+    occurs, so each line arrives whole as ``line``.  Blank lines are added from
+    a second scan.
     """
-    return (
+    lines = (
         spark.read.options(header="true", sep=_WHOLE_LINE_SEP, quote="", escape="")
         .schema("line string")
         .csv(paths)
-        .select("line", F.col("_metadata.file_path").alias("file_path"))
+        .select(F.coalesce("line", F.lit("")).alias("line"), F.col("_metadata.file_path").alias("file_path"))
     )
+    return lines.unionByName(_blank_lines(spark, paths))
 
 
 def field_count(line: str | Column) -> Column:

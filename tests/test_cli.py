@@ -1,4 +1,4 @@
-"""Command-line argument handling (no Spark needed)."""
+"""Command-line argument handling and the rows its jobs write."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
-from clickscrub.__main__ import _parser
+from clickscrub.__main__ import _parser, main
+from clickscrub.plans.daily import read_cleaned_batch
+from clickscrub.schemas import EVENT_CSV_HEADER
 
 
 def test_daily_needs_exactly_one_source():
@@ -21,3 +23,22 @@ def test_backfill_parses_the_range():
         ["backfill", "--landing", "/l", "--out", "/o", "--first", "2025-09-01", "--last", "2025-09-30"]
     )
     assert (args.first, args.last) == (dt.date(2025, 9, 1), dt.date(2025, 9, 30))
+
+
+@pytest.mark.parametrize(
+    ("options", "first", "second"), [([], [1, 2], [4]), (["--drop-mixed"], [], [4]), (["--pass-through"], [1, 2], [4, 5])]
+)
+def test_backfill_from_csv_folders(spark, tmp_path, options, first, second):
+    # Made-up clicks: a session with and without a user; a day of known users with a disallowed source.
+    days = {
+        "2025-09-03": ["1,u1,1,s1,2025-09-03 10:00:00,,,,,,Email,,home", "2,,2,s1,2025-09-03 10:01:00,,,,,,Email,,home"],
+        "2025-09-04": ["4,u1,1,s4,2025-09-04 10:00:00,,,,,,Email,,home", "5,u2,1,s5,2025-09-04 10:00:00,,,,,,Bing,,home"],
+    }
+    for day, lines in days.items():
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "events_0.csv").write_text("\n".join([EVENT_CSV_HEADER, *lines]) + "\n")
+    out = str(tmp_path / "out")
+    span = ["--first", "2025-09-03", "--last", "2025-09-04"]
+    main(["backfill", "--csv-root", str(tmp_path / "in"), "--out", out, *span, *options])
+    written = [sorted(r["id"] for r in read_cleaned_batch(spark, out, day).collect()) for day in days]
+    assert written == [first, second]

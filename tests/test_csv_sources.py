@@ -56,6 +56,18 @@ def test_permissive_scan_flags_counts_and_values(spark, deliveries):
     assert len(out) == len(LINES)
 
 
+def test_blank_lines_are_rows(spark, tmp_path):
+    day = tmp_path / "in" / "2025-09-03"
+    day.mkdir(parents=True)
+    (day / "events_1.csv").write_text("\n".join([EVENT_CSV_HEADER, GOOD, "", GOOD, "  "]) + "\n")
+    path = f"{day}/events_*.csv"
+    assert sorted(r["id"] or 0 for r in read_events_csv(spark, path).collect()) == [0, 0, 1, 1]
+    bad = [r["bad_record"] for r in read_events_csv_permissive(spark, path).collect()]
+    assert sorted(b for b in bad if b is not None) == ["", "  "] and len(bad) == 4
+    load = load_deliveries(spark, path, *[f"{tmp_path}/{name}" for name in ("landing", "quarantine", "counts")])
+    assert sorted(r["line"] for r in spark.read.parquet(load.quarantine_path).collect()) == ["", "  "]
+
+
 def test_daily_batch_fails_without_files(spark, deliveries):
     assert read_daily_batch(spark, deliveries, dt.date(2025, 9, 4)).count() == 1
     with pytest.raises(Exception):

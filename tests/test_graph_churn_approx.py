@@ -82,6 +82,29 @@ def test_churn_model_learns_a_planted_signal(spark):
     assert churners > loyal
 
 
+def test_churn_model_learns_from_clicks(spark):
+    now = dt.datetime(2025, 9, 30)
+    users, orders, clicks = [], [], []
+    for uid in range(1, 401):
+        users.append((uid, 30, "F", "Email", now - dt.timedelta(days=800)))
+        if uid > 380:
+            continue  # never bought
+        # Made-up customers alike in all but this: those who click before the cutoff buy after it.
+        loyal = uid % 2 == 0
+        times = [now - dt.timedelta(days=60)] + [now - dt.timedelta(days=i) for i in (0, 5) if loyal]
+        orders += [(uid * 10 + i, uid, "Complete", t, 1) for i, t in enumerate(times)]
+        if loyal:
+            clicks += [(uid * 10 + i, str(uid), i, f"s{uid}", now - dt.timedelta(days=16), *[None] * 8) for i in range(5)]
+    u = spark.createDataFrame(users, "id long, age int, gender string, traffic_source string, created_at timestamp")
+    o = spark.createDataFrame(orders, "order_id long, user_id long, status string, created_at timestamp, num_of_item int")
+    ln = spark.createDataFrame([], "order_id long, user_id long, created_at timestamp, sale_price float")
+    result = train_churn_model(u, o, ln, spark.createDataFrame(clicks, EVENT_SCHEMA))
+    assert result.holdout_auc > 0.8
+    scores = {r["user_id"]: (r["days_since_last_order"], r["churn_risk"]) for r in result.scores.collect()}
+    assert len(scores) == 400
+    assert all((scores[i] == (None, None)) == (i > 380) for i in scores)
+
+
 def test_approx_profile_within_five_percent(spark, tiny_tables):
     events = read_table(spark, tiny_tables, "web_events")
     approx = {r["column_name"]: r["approx_distinct"] for r in approx_distinct_profile(events).collect()}

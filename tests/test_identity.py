@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickscrub.operators.cleaning import clean_events
 from clickscrub.operators.identity import (
+    mean_sessions_per_user,
     batch_figures,
     drop_mixed_sessions,
     fill_from_single_known_user,
@@ -177,11 +178,9 @@ def test_passthrough_is_decided_per_group(spark):
     assert second == [101, 102, 103, 104, 105, 106, 107, 108, 109]  # cleaned
 
 
-def test_both_ranking_paths_give_the_same_ids(spark, monkeypatch):
-    from clickscrub.operators import identity
-
+def test_ids_follow_the_order_of_sessions(spark):
     rows = BASE + [row(20 + i, None, f"z{i:03d}", "Email", "home") for i in range(40)]
-    window_ids = sorted(map(tuple, synthetic_id_map(frame(spark, rows), ID_DATE).collect()))
-    monkeypatch.setattr(identity, "WINDOW_RANK_MAX_SESSIONS", 0)
-    range_ids = sorted(map(tuple, synthetic_id_map(frame(spark, rows), ID_DATE).collect()))
-    assert window_ids == range_ids
+    k = mean_sessions_per_user(frame(spark, rows)).first()["k"]
+    sessions = sorted({r[3] for r in rows if r[1] is None and r[3] is not None})
+    got = {r["session_id"]: (r["session_rank"], r["slot"]) for r in synthetic_id_map(frame(spark, rows), ID_DATE).collect()}
+    assert got == {session: (i + 1, i // k) for i, session in enumerate(sessions)}

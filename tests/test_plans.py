@@ -32,18 +32,17 @@ IDENTITY_REPORTS = [
 def test_identity_plans_have_no_python_and_no_unpartitioned_window(spark, tiny_tables, report):
     plan = plan_of(report(spark, tiny_tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # A window may only rank within a batch whose size was checked first; never over all rows.
     assert not re.search(r"Arguments: \[.*\], \[\], \[", plan)
 
 
-def test_large_batches_use_range_numbering(spark, tiny_tables, monkeypatch):
-    from clickscrub.operators import identity
+def test_sessions_are_numbered_by_ranges(spark, tiny_tables):
+    assert "Window" not in plan_of(identity_queries.synthetic_id_map(spark, tiny_tables))
 
-    small = identity_queries.synthetic_id_map(spark, tiny_tables)
-    monkeypatch.setattr(identity, "WINDOW_RANK_MAX_SESSIONS", 0)
-    large = identity_queries.synthetic_id_map(spark, tiny_tables)
-    assert "Window" not in plan_of(large)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+def test_sequence_check_shuffles_no_long_values(spark, tiny_tables):
+    plan = plan_of(audit_queries.session_sequence_gaps(spark, tiny_tables))
+    exchanges = [part.split("\n\n")[0] for part in plan.split(") Exchange")[1:]]
+    assert exchanges and not any("uri" in part for part in exchanges)
 
 
 def test_batch_scan_pushes_the_date_filter(spark, tiny_tables):
