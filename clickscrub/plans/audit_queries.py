@@ -13,6 +13,7 @@ from clickscrub.operators.cleaning import clean_events as clean_events_op
 from clickscrub.operators.filters import fill_missing, rows_missing
 from clickscrub.plans.cleaning_queries import DEFAULT_BATCH_DATE, next_day
 from clickscrub.schemas import EVENT_COLUMNS, ORDER_STAGES, PRODUCT_FILL_VALUE
+from clickscrub.session import work_dir
 from clickscrub.sources.csv_files import validate_event_lines
 from clickscrub.sources.tables import SHOP_TABLES, read_events_batch, read_table
 from clickscrub.functions.columns import as_date
@@ -56,27 +57,32 @@ def run_audit(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DAT
 
 @dataclass
 class CatalogFill:
-    """Products with missing text filled, and the NULL profiles around the fill."""
+    """Products with missing text filled, and NULLs per column before ('raw') and after ('filled')."""
 
     filled: DataFrame
-    before: DataFrame
-    after: DataFrame
+    audit: DataFrame
 
 
 def fill_catalog(products: DataFrame, value: str = PRODUCT_FILL_VALUE) -> CatalogFill:
     filled = fill_missing(products, value)
-    return CatalogFill(filled, profile.null_profile(products), profile.null_profile(filled))
+    before = profile.null_profile(products).withColumn("stage", F.lit("raw"))
+    after = profile.null_profile(filled).withColumn("stage", F.lit("filled"))
+    return CatalogFill(filled, before.unionByName(after))
 
 
-def product_brand_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_brand_fill(spark: SparkSession, tables_dir: str, audit_path: str | None = None) -> DataFrame:
     """Product catalog with every NULL text value replaced by the placeholder brand.
 
-    Checks, in one aggregate, that no string column keeps a NULL after the fill.
+    The NULL profiles before and after the fill are written to ``audit_path``
+    (default: a fresh work folder); no string column may keep a NULL.
     """
     products = read_table(spark, tables_dir, "catalog_products")
     result = fill_catalog(products)
     text_columns = [f.name for f in products.schema.fields if isinstance(f.dataType, T.StringType)]
-    left = result.after.where(F.col("column_name").isin(text_columns) & (F.col("null_count") > 0))
+    audit_path = audit_path or work_dir(spark, "catalog-audit")
+    result.audit.write.parquet(audit_path)
+    filled = spark.read.parquet(audit_path).where("stage = 'filled'")
+    left = filled.where(F.col("column_name").isin(text_columns) & (F.col("null_count") > 0))
     if not left.isEmpty():
         raise AssertionError("text NULLs remain after the catalog fill")
     return result.filled

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from clickscrub.plans import audit_queries
 from clickscrub.operators.orders import domain_checks, lifecycle_violations, stage_time_order
 from clickscrub.operators.quality import id_reuse, sequence_gaps
 from clickscrub.schemas import EVENT_SCHEMA
@@ -89,3 +90,12 @@ def test_purchase_clicks_match_orders_within_an_hour(spark):
     )
     assert got == expected
     assert any(flag for _, _, flag in got) and not all(flag for _, _, flag in got)
+
+
+def test_catalog_fill_keeps_both_null_profiles(spark, tmp_path):
+    products = [(1, None, 2.0), (2, "Tide", None)]
+    spark.createDataFrame(products, "id long, brand string, cost double").write.parquet(f"{tmp_path}/catalog_products.parquet")
+    audit_queries.product_brand_fill(spark, str(tmp_path), f"{tmp_path}/audit")
+    nulls = {(r["stage"], r["column_name"]): r["null_count"] for r in spark.read.parquet(f"{tmp_path}/audit").collect()}
+    assert nulls["raw", "brand"] == 1 and nulls["filled", "brand"] == 0
+    assert nulls["raw", "cost"] == nulls["filled", "cost"] == 1
