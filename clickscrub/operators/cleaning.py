@@ -10,9 +10,11 @@ ranks and therefore the ids.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscrub.functions.columns import allowed
@@ -96,27 +98,37 @@ def cleaning_outcomes(
 
     ``reason`` is NULL for the rows ``clean_events`` outputs, else the first
     step that removes the row: ``duplicate``, ``traffic_source`` or
-    ``event_type``.  Exact copies are told apart by a row id assigned once and
-    written to the checkpoint folder, so exactly one copy of a surviving row is
-    kept and a lost executor cannot reshuffle which one.
+    ``event_type``.  Only rows that share their ``(id, user_id)`` with others
+    can be duplicates.  Exact copies among them are told apart by a row id
+    assigned once and written to the checkpoint folder, so exactly one copy of
+    a surviving row is kept and a lost executor cannot reshuffle which one.
     """
     imputed = impute_user_ids(events, id_date, by=by, k=k, remainder=remainder)
-    tagged = imputed.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     keys = [*by, "id", "user_id"]
     content = list(imputed.columns)
+
+    def join_on_keys(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        same = [F.col(f"t.{c}").eqNullSafe(F.col(f"w.{c}")) for c in keys]
+        return rows.alias("t").join(others.alias("w"), on=functools.reduce(operator.and_, same), how=how)
+
+    def disallowed() -> Column:
+        return F.when(~allowed("traffic_source", traffic_sources), F.lit(REASON_TRAFFIC_SOURCE)).when(
+            ~allowed("event_type", event_types), F.lit(REASON_EVENT_TYPE)
+        )
+
+    shared_keys = imputed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(*keys)
+    alone = join_on_keys(imputed, shared_keys, "left_anti")
+    tagged = (
+        join_on_keys(imputed, shared_keys, "left_semi")
+        .withColumn("__rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     order_struct = survivor_order(tagged.select(*content, "__rid"), keys, ["created_at"], ["created_at"])
     winners = tagged.groupBy(*keys).agg(F.min(order_struct).alias("__w")).select(
         *keys, F.col("__w.__rid").alias("__winner")
     )
-    t, w = tagged.alias("t"), winners.alias("w")
-    cond = None
-    for c in keys:
-        part = F.col(f"t.{c}").eqNullSafe(F.col(f"w.{c}"))
-        cond = part if cond is None else cond & part
-    joined = t.join(w, on=cond, how="inner")
-    reason = (
-        F.when(F.col("t.__rid") != F.col("w.__winner"), F.lit(REASON_DUPLICATE))
-        .when(~allowed(F.col("t.traffic_source"), traffic_sources), F.lit(REASON_TRAFFIC_SOURCE))
-        .when(~allowed(F.col("t.event_type"), event_types), F.lit(REASON_EVENT_TYPE))
+    compared = join_on_keys(tagged, winners, "inner").select("t.*", "w.__winner")
+    copy = F.when(F.col("__rid") != F.col("__winner"), F.lit(REASON_DUPLICATE)).otherwise(disallowed())
+    return alone.select(*content, disallowed().alias("reason")).unionByName(
+        compared.select(*content, copy.alias("reason"))
     )
-    return joined.select(*[F.col(f"t.{c}").alias(c) for c in content], reason.alias("reason"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickscrub.functions.columns import as_date, half_even_k, synthetic_user_id
 from clickscrub.operators.ranking import row_number_in_order
-from clickscrub.session import bounded_local_copy
+from clickscrub.session import broadcast_if_small
 
 # Internal constant group key used when the caller gives no ``by`` columns.
 _BATCH = "__batch"
@@ -144,10 +144,7 @@ def synthetic_id_map(
 
 
 def _id_map(keyed: DataFrame, keys: list[str], id_date, k: int | None, remainder: str) -> DataFrame:
-    figures = _figures(keyed, keys, k).select(*keys, "k", "ids_floor")
-    local = bounded_local_copy(figures, FIGURES_BROADCAST_ROWS)
-    if local is not None:
-        figures = F.broadcast(local)
+    figures = broadcast_if_small(_figures(keyed, keys, k).select(*keys, "k", "ids_floor"), FIGURES_BROADCAST_ROWS)
     ranked = row_number_in_order(anonymous_sessions(keyed, keys), ["session_id"], by=keys, name="session_rank")
     slot = F.expr("(session_rank - 1) div k")
     mapped = ranked.join(figures, on=keys, how="inner").withColumn("slot", slot)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscrub.functions.columns import allowed
+from clickscrub.functions.columns import allowed, synthetic_user_id
 from clickscrub.operators.cleaning import (
     clean_events as clean_events_op,
     cleaning_outcomes,
@@ -15,8 +15,8 @@ from clickscrub.operators.cleaning import (
 )
 from clickscrub.operators.filters import keep_allowed
 from clickscrub.operators import identity as identity_ops
-from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES, EVENT_COLUMNS
-from clickscrub.session import work_dir
+from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES, EVENT_COLUMNS, SYNTHETIC_ID_PREFIX
+from clickscrub.session import broadcast_if_small, work_dir
 from clickscrub.sinks.parquet import write_rejected_batch
 from clickscrub.sources.tables import read_events_batch, read_table
 
@@ -128,3 +128,62 @@ def cleaned_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("batch_date", "event_type")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def traffic_source_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and traffic source: cleaned sessions, and those that viewed a product, used the cart and purchased.
+
+    A session counts under each of its traffic sources, with the clicks of that source only.
+    """
+    steps = ("product", "cart", "purchase")
+    has_session = F.col("session_id").isNotNull()
+    per_session = clean_events_by_date(spark, tables_dir).groupBy("batch_date", "traffic_source", "session_id").agg(
+        *[F.max(F.col("event_type") == step).alias(step) for step in steps]
+    )
+    return (
+        per_session.groupBy("batch_date", "traffic_source")
+        .agg(
+            F.count("session_id").alias("sessions"),
+            *[F.count_if(has_session & F.col(step)).alias(f"{step}_sessions") for step in steps],
+        )
+        .withColumn("purchase_rate", F.try_divide("purchase_sessions", "sessions"))
+    )
+
+
+def cleaned_vs_raw_user_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: share of rows delivered without a user id, and of cleaned rows under synthetic and real ids.
+
+    The synthetic ids of a date are numbered without gaps, so their count tells whether an id is one of them.
+    """
+    events = _all_dates(spark, tables_dir)
+    raw = events.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.avg(F.col("user_id").isNull().cast("int")).alias("raw_missing_share"),
+    )
+    made = identity_ops.batch_figures(events, ["delivery_date"]).select(
+        F.col("delivery_date").alias("batch_date"), "synthetic_ids"
+    )
+    number = F.regexp_extract("user_id", f"^{SYNTHETIC_ID_PREFIX}([0-9]+)_", 1).try_cast("bigint")
+    synthetic = F.coalesce(
+        number.between(1, F.col("synthetic_ids"))
+        & (F.col("user_id") == synthetic_user_id(number - 1, _next_day_of("batch_date"))),
+        F.lit(False),
+    )
+    cleaned = (
+        clean_events_by_date(spark, tables_dir)
+        .join(broadcast_if_small(made, identity_ops.FIGURES_BROADCAST_ROWS), "batch_date")
+        .groupBy("batch_date")
+        .agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_if(synthetic).alias("synthetic_rows"),
+            F.count_if(F.col("user_id").isNotNull() & ~synthetic).alias("real_rows"),
+        )
+    )
+    counts = ("clean_rows", "synthetic_rows", "real_rows")
+    return (
+        raw.withColumnRenamed("delivery_date", "batch_date")
+        .join(cleaned, "batch_date", "left")
+        .select("batch_date", "raw_rows", "raw_missing_share", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+        .withColumn("synthetic_share", F.try_divide("synthetic_rows", "clean_rows"))
+        .withColumn("real_share", F.try_divide("real_rows", "clean_rows"))
+    )

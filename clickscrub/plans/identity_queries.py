@@ -10,6 +10,7 @@ from clickscrub.operators.graph import identity_groups
 from clickscrub.operators.cleaning import clean_events as clean_events_op
 from clickscrub.plans.cleaning_queries import DEFAULT_BATCH_DATE, next_day
 from clickscrub.schemas import EVENT_COLUMNS
+from clickscrub.session import broadcast_if_small
 from clickscrub.sources.tables import read_events_batch, read_table
 
 
@@ -160,3 +161,26 @@ def synthetic_user_balance_by_date(spark: SparkSession, tables_dir: str) -> Data
         "avg_sessions_synthetic",
         "max_sessions_synthetic",
     )
+
+
+def late_session_renumbering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose synthetic id changed when the last file of their date arrived and the date was rebuilt.
+
+    Ids are made twice per delivery date, without its last file (by name) and
+    with all of its files, in one plan.
+    """
+    events = read_table(spark, tables_dir, "web_events").select("delivery_date", "source_file", "session_id", "user_id")
+    last_files = events.groupBy("delivery_date").agg(F.max("source_file").alias("last_file"))
+    is_late = F.col("source_file") == F.col("last_file")
+    both = events.join(
+        broadcast_if_small(last_files, identity.FIGURES_BROADCAST_ROWS), "delivery_date"
+    ).withColumn("with_late", F.explode(F.when(is_late, F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    ids = identity.synthetic_id_map(both, F.date_add("delivery_date", 1), by=["delivery_date", "with_late"])
+    return (
+        ids.groupBy(F.col("delivery_date").alias("batch_date"), "session_id")
+        .agg(
+            F.max(F.when(~F.col("with_late"), F.col("synthetic_user_id"))).alias("old_synthetic_user_id"),
+            F.max(F.when(F.col("with_late"), F.col("synthetic_user_id"))).alias("new_synthetic_user_id"),
+        )
+        .where("old_synthetic_user_id != new_synthetic_user_id")
+    )

@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscrub.plans.cleaning_queries import DEFAULT_BATCH_DATE
-from clickscrub.plans.daily import read_cleaned_batch, read_cleaned_dates, run_backfill, run_daily
+from clickscrub.plans.daily import read_cleaned_batch, read_cleaned_dates, rebuild_dates, run_backfill, run_daily
 from clickscrub.schemas import EVENT_SCHEMA
 from clickscrub.session import work_dir
-from clickscrub.sinks.parquet import read_partitioned_batch, write_partitioned_batch
+from clickscrub.sinks.parquet import batch_files, read_partitioned_batch, write_partitioned_batch
 from clickscrub.sources.tables import read_events_batch, read_table
 
 # Default backfill range: the whole delivery period including late folders.
@@ -49,3 +50,15 @@ def partitioned_parquet_sink(spark: SparkSession, tables_dir: str, batch_date=DE
     batch = read_events_batch(spark, tables_dir, batch_date)
     path = write_partitioned_batch(batch, out_root, batch_date)
     return read_partitioned_batch(spark, path, EVENT_SCHEMA)
+
+
+def cleaned_output_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean every delivery date, then list the Parquet files written: number, bytes and rows per date and event type."""
+    events = read_table(spark, tables_dir, "web_events")
+    dates = [row[0] for row in events.select("delivery_date").distinct().collect()]
+    run = rebuild_dates(spark, events, dates, out_root or work_dir(spark, "output-files"))
+    if not run.dates:
+        return spark.createDataFrame([], "batch_date date, event_type string, files bigint, bytes bigint, rows bigint")
+    return batch_files(spark, run.output_paths).groupBy("batch_date", "event_type").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+    )

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import broadcast
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting) and Arrow for pandas hand-off.
@@ -92,6 +93,12 @@ def bounded_local_copy(df, max_rows: int):
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def broadcast_if_small(df, max_rows: int):
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` as it is."""
+    local = bounded_local_copy(df, max_rows)
+    return df if local is None else broadcast(local)
+
+
 def s3a_settings(
     endpoint: str = "s3.amazonaws.com",
     *,
