@@ -39,6 +39,46 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+# Countries by the length of their account numbers (IBAN), without spaces.
+_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+ACCOUNT_LENGTHS = {country: length for length, countries in _COUNTRIES.items() for country in countries.split()}
+MIN_ACCOUNT_LENGTH = 12
+
+
+def account_end(candidate: str) -> int:
+    """Where the account at the start of ``candidate`` ends, 0 if there is none.
+
+    Words after an account can look like more of it.  So it ends where its
+    country's accounts do or, for other countries, after the last word with
+    which the checksum is right.
+    """
+    wanted = ACCOUNT_LENGTHS.get(candidate[:2])
+    while (length := len(candidate.replace(" ", ""))) >= (wanted or MIN_ACCOUNT_LENGTH):
+        if wanted in (None, length) and passes_mod97(candidate):
+            return len(candidate)
+        candidate = candidate.rpartition(" ")[0]
+    return 0
+
+
 def emails(text: str) -> Iterator[Span]:
     """Leftmost non-overlapping addresses, found from each @ outwards so that long rows of letters cost no more."""
     end, at = 0, text.find("@")
@@ -82,12 +122,12 @@ BASE_KINDS: dict[str, Callable[[str], Iterator[Span]]] = {
 
 
 class ScoredKind(NamedTuple):
-    """A weaker form: its score, what a passed checksum adds, and the words nearby that add to it."""
+    """A weaker form: its score, a checksum that tells where a match ends (0: nowhere), and the words nearby that add to it."""
 
     name: str
     pattern: re.Pattern
     score: float
-    checksum: Callable[[str], bool] | None
+    checksum: Callable[[str], int] | None
     context: re.Pattern
 
 
@@ -96,7 +136,7 @@ SCORED_KINDS = (
         "iban",
         re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
         0.2,
-        passes_mod97,
+        account_end,
         re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.IGNORECASE),
     ),
     ScoredKind(
@@ -121,9 +161,14 @@ MIN_SCORE = 0.6
 
 
 def scored_spans(text: str, kind: ScoredKind) -> Iterator[Span]:
-    for found in kind.pattern.finditer(text):
+    at = 0
+    while found := kind.pattern.search(text, at):
         start, end = found.span()
-        if kind.checksum and not kind.checksum(found[0]):
+        if kind.checksum:
+            end = start + kind.checksum(found[0])
+        # A refused match may hide one that begins within it.
+        at = max(end, start + 1)
+        if end == start:
             continue
         nearby = text[max(0, start - CONTEXT_CHARACTERS) : start] + " " + text[end : end + CONTEXT_CHARACTERS]
         score = kind.score + CHECKSUM_SCORE * bool(kind.checksum) + CONTEXT_SCORE * bool(kind.context.search(nearby))

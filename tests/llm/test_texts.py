@@ -66,6 +66,26 @@ def test_weak_forms_need_telling_words():
     assert not personal_data.find_spans("GB82 WEST 1234 5698 7654 33 is no account")["iban"]
 
 
+def test_accounts_end_where_those_of_their_country_do():
+    # Well-known example accounts, not real ones; XX stands for a country without a known length.
+    accounts = [
+        "BE68 5390 0754 7034",
+        "AT61 1904 3002 3457 3201",
+        "ES91 2100 0418 4502 0005 1332",
+        "SE45 5000 0000 0583 9825 7466",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "GB82 WEST 1234 5698 7654 32",
+        "BE68539007547034",
+        "XX07 5390 0754 7034",
+    ]
+    for account in accounts:
+        for after in ("", " BIC GKCCBEBB", " EUR", " EURO 20", " 12", " BE68 5390 0754 7034"):
+            text = f"NO12 3456 7890 {account}{after}"
+            found = [text[start:end] for start, end in personal_data.find_spans(text)["iban"]]
+            assert found == [account] + ["BE68 5390 0754 7034"] * after.startswith(" BE"), text
+    assert personal_data.mask("to BE68 5390 0754 7034 BIC GKCCBEBB") == "to [IBAN] BIC GKCCBEBB"
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs):
     rng = random.Random(3)
     sounds = {"xa": ["ka", "ro", "mi", "tu"], "yb": ["sch", "ein", "lich", "ung"]}
