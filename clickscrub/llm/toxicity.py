@@ -307,3 +307,18 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
 
     chosen = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(score, "doc_id bigint, score double")
+
+
+def keep_below(docs: DataFrame, model: ToxicityModel, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores less than ``limit``, each judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordValues(shared.value.word_evidence)
+        for whole in batches:
+            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(first, TEXTS_AT_ONCE)
+                yield batch.filter(pa.array(shared.value.scores(batch.column(place).to_pylist(), known) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)

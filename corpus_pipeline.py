@@ -16,26 +16,47 @@ from clickscrub.session import work_dir
 from clickscrub.sources.tables import read_table
 
 TOXIC_SCORE = 0.5
+ROW_KEY = "__row_key"
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, as ids may be null or repeated; stored, so that every reader sees the same keys."""
+    path = work_dir(spark, "row_keys")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _keep_one(keyed: DataFrame, groups: DataFrame, largest_id: bool) -> DataFrame:
+    """The row with the largest or smallest id of each group in ``groups`` (row key, ``group``); null ids come last."""
+    ids = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
+    if largest_id:
+        kept = F.max(F.struct("doc_id", ROW_KEY))
+    else:
+        kept = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+    kept_keys = ids.groupBy("group").agg(kept.alias("kept")).select(F.col("kept")[ROW_KEY].alias(ROW_KEY))
+    return keyed.join(kept_keys, ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = fit_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return _keep(docs, toxicity.score_texts(docs, model).where(F.col("score") < TOXIC_SCORE))
+    return toxicity.keep_below(docs, model, TOXIC_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _keep(docs, exact_dedup.find_copies(docs).where("kept"))
+    keyed = _with_row_keys(spark, docs)
+    copies = exact_dedup.find_copies(keyed, id_col=ROW_KEY)
+    groups = copies.select(F.col("doc_id").alias(ROW_KEY), F.col("keep_id").alias("group"))
+    return _keep_one(keyed, groups, largest_id=True).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: similarity of 0.8 or more on five-word n-grams."""
-    return _keep(docs, jaccard_join.link_texts(docs, words_per_shingle=5, percent=80).where("doc_id = component_id"))
+    keyed = _with_row_keys(spark, docs)
+    linked = jaccard_join.link_texts(keyed, words_per_shingle=5, percent=80, id_col=ROW_KEY)
+    groups = linked.select(F.col("doc_id").alias(ROW_KEY), F.col("component_id").alias("group"))
+    return _keep_one(keyed, groups, largest_id=False).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

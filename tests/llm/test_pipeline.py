@@ -33,3 +33,27 @@ def test_stages_keep_clean_documents_and_pack_them(spark, tmp_path):
     assert all("[EMAIL]" in text and "@" not in text for i, text in texts.items() if i < 202)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in packed.collect()} == set(texts)
+
+
+def test_rows_count_by_themselves_whatever_their_ids(spark, tmp_path):
+    # Invented texts: ids from 200 on are null, repeated with the same text, or shared by a toxic and a clean one.
+    rng = random.Random(7)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "ra") for b in ("bel", "dor", "fin", "gar", "tos", "vem")]
+
+    def text():
+        return " ".join(rng.choice(words) + rng.choice(words) for _ in range(80))
+
+    insults = " zorkwit grubbler zorkwit"
+    labelled = [(i, text() + insults * (i % 5 == 0)) for i in range(200)]
+    twice, shared, nameless = text(), text(), [text(), text()]
+    odd = [(200, twice), (200, twice), (201, shared), (201, text() + insults), (None, nameless[0]), (None, nameless[1])]
+    odd += [(None, nameless[1]), (None, twice + " extra")]
+    docs = spark.createDataFrame(labelled + odd, "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, str(tmp_path)).checkpoint()
+    found = sorted((row.doc_id or 0, row.text) for row in kept.where("doc_id is null or doc_id >= 200").collect())
+    assert found == sorted([(200, twice), (201, shared), (0, nameless[0]), (0, nameless[1])])
