@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscrub.llm.word_values import WordValues
@@ -37,7 +37,7 @@ HASH_BITS = 16
 DECAY = 0.5
 TRIPLES = [(1, 2, 1.0), (1, 3, DECAY), (2, 3, DECAY), (1, 4, DECAY**2), (2, 4, DECAY**2), (3, 4, DECAY**2)]
 # Words this many deviations more frequent in toxic texts than chance allows are taken as insults.
-MIN_DEVIATIONS = 6.0
+MIN_DEVIATIONS = 5.0
 MAX_DEVIATIONS = 1.5
 # Longer words are read in overlapping parts, each long enough for any insult.
 PART, STEP = 32, 16
@@ -187,9 +187,18 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 
 def _training_words(counts: DataFrame, toxic_share: float) -> tuple[list[str], list[str]]:
-    """Words typical of toxic texts, and a choice of others: half of them frequent, half of any frequency."""
-    expected = F.col("texts") * toxic_share
-    words = counts.withColumn("deviations", (F.col("toxic") - expected) / F.sqrt(expected))
+    """Words typical of toxic texts, and a choice of others: half of them frequent, half of any frequency.
+
+    Deviations come from a likelihood ratio, so that a harmless word is as
+    unlikely to pass for an insult where many texts are toxic as where few are.
+    """
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+
+    def surprise(found: Column, share: float) -> Column:
+        return F.when(found > 0, found * F.log(found / (F.col("texts") * share))).otherwise(0.0)
+
+    ratio = F.greatest(F.lit(0.0), surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
+    words = counts.withColumn("deviations", F.signum(toxic - F.col("texts") * toxic_share) * F.sqrt(2 * ratio))
     insults = words.where(F.col("deviations") >= MIN_DEVIATIONS).orderBy(F.desc("deviations"), "word")
     harmless = words.where(F.col("deviations") < MAX_DEVIATIONS)
     chosen = (insults, harmless.orderBy(F.desc("texts"), "word"), harmless.orderBy(F.xxhash64("word"), "word"))

@@ -122,3 +122,14 @@ def test_toxicity_learns_insults_and_their_variants(spark, odd_docs, no_docs):
     assert toxicity.words_of("you z o r k w i t")[-1] == "zorkwit"
     assert all(0 <= row.score <= 1 for row in toxicity.score_texts(odd_docs, model).collect())
     assert toxicity.score_texts(no_docs, toxicity.fit(no_docs.selectExpr("*", "1 toxic"))).count() == 0
+
+
+def test_insults_are_learned_where_half_of_the_texts_are_toxic(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghilmnoprstuv", k=rng.randrange(3, 9))) for _ in range(600)]
+    insults = ["zorkwit", "grubbler", "fnordling", "quaxel", "wumpkin"]  # invented for the test
+    rows = [(i, " ".join(rng.choices(words, k=40) + [insults[i // 2 % 5]] * (i % 2)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(docs.where("doc_id < 300"))
+    scores = toxicity.score_texts(docs, model).join(docs, "doc_id").where("doc_id >= 300").collect()
+    assert sum((row.score >= 0.5) == (row.toxic == 1) for row in scores) >= 0.97 * len(scores)
