@@ -153,7 +153,8 @@ def write_packages(
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
     one with the largest id is stored and the others refer to it.  A null page
-    has an empty payload.  Files that a failed task left behind are not in the
+    has an empty payload.  Pages that share an id are stored by their own
+    payloads; the digest tells which of them a revisit refers to.  Files that a failed task left behind are not in the
     result.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -161,13 +162,13 @@ def write_packages(
         F.col(id_col).cast("bigint").alias("page_id"),
         F.coalesce(F.col(uri_col), F.lit("")).alias("uri"),
         F.coalesce(F.encode(html_col, "UTF-8"), F.lit(b"")).alias("payload"),
-    )
-    digests = pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select(
-        "page_id", F.sha2("payload", 256).alias("digest")
-    )
+    ).withColumn("digest", F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha2("payload", 256)))
+    digests = pages.where(F.col("digest").isNotNull()).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     revisits = (
-        digests.join(first.where("least < refers_to"), "digest").where("page_id < refers_to").select("page_id", "refers_to")
+        digests.join(first.where("least < refers_to"), "digest")
+        .where("page_id < refers_to")
+        .select("page_id", "digest", "refers_to")
     ).distinct()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +191,7 @@ def write_packages(
                 package.writestr(INDEX_MEMBER, "\n".join(index))
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [len(index)]})
 
-    joined = pages.join(revisits, "page_id", "left").select("page_id", "uri", "payload", "refers_to")
+    joined = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "uri", "payload", "refers_to")
     return joined.mapInArrow(write, _MANIFEST).checkpoint()
 
 

@@ -25,6 +25,18 @@ def test_records_come_back_with_revisits(spark, tmp_path):
     assert found[1].refers_to == "urn:page:3" and found[4].refers_to is None
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
+    copied, other = "<p>" + "x" * 1000, "<p>" + "y" * 1000
+    rows = [(1, "http://a/", copied), (1, "http://b/", other), (2, "http://c/", copied)]
+    packages = web_archive.write_packages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path))
+    found = {r.target_uri: (r.record_type, r.payload) for r in web_archive.read_packages(spark, packages).collect()}
+    assert found == {
+        "http://a/": ("revisit", None),
+        "http://b/": ("response", other.encode()),
+        "http://c/": ("response", copied.encode()),
+    }
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert web_archive.read_packages(spark, web_archive.write_packages(pages, str(tmp_path))).count() == 0
