@@ -19,8 +19,10 @@ from clickscrub.llm import (
     packing,
     personal_data,
     piece_codec,
+    repeated_passages,
     token_counts,
     toxicity,
+    whitening,
 )
 from clickscrub.sources.tables import read_table
 
@@ -103,3 +105,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS, tokenizer_dir())
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier document holds."""
+    return repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"), min_bytes=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors, components=16))
