@@ -35,11 +35,15 @@ from clickscrub.session import work_dir
 MIN_BYTES = 50
 GRAM_BYTES = 16
 # Text that one group of documents, or of hashes, holds on average.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+# Documents whose hashes are held at once.
+DOCUMENTS_AT_ONCE = 2500
 # Bytes hashed at once, so that the arrays stay in the processor's cache.
 HASHED_BYTES = 1 << 17
-# Bytes whose suffixes are sorted at once: position and two ranks then fit into 64 bits.
-SORTED_BYTES = 1 << 21
+# Slices copied or hashed in one go.
+SLICES_AT_ONCE = 1 << 13
+# Bytes whose suffixes are sorted at once, few enough for the processor's cache; position and two ranks fit into 64 bits.
+SORTED_BYTES = 1 << 19
 # A hash counts as frequent from this many pieces on, or this share of all; so at most a million are.
 FREQUENT_PIECES = 20_000
 FREQUENT_SHARE = 1e-6
@@ -60,7 +64,7 @@ def _pack(columns: Iterable[np.ndarray], data: bytes = b"") -> bytes:
     return np.array([len(columns[0]), len(raw)], np.int64).tobytes() + pa.compress(raw, "zstd", asbytes=True)
 
 
-def _unpack(packet: bytes, types: list) -> tuple[list[np.ndarray], np.ndarray]:
+def _unpack(packet: pa.Buffer, types: list) -> tuple[list[np.ndarray], np.ndarray]:
     """Columns and text of a packet."""
     count, size = np.frombuffer(packet, np.int64, 2)
     raw = np.frombuffer(pa.decompress(packet[16:], int(size), "zstd", asbytes=True), np.uint8)
@@ -74,8 +78,35 @@ def _unpack(packet: bytes, types: list) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _slices_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The given slices of ``data``, one after the other."""
-    ends = np.cumsum(sizes)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
+    out = np.empty(int(sizes.sum()), np.uint8)
+    done = 0
+    for at in range(0, len(starts), SLICES_AT_ONCE):
+        part = sizes[at : at + SLICES_AT_ONCE]
+        ends = np.cumsum(part)
+        if ends[-1] > HASHED_BYTES * 16:  # long slices: copy each
+            for start, size in zip(starts[at : at + SLICES_AT_ONCE].tolist(), part.tolist()):
+                out[done : done + size] = data[start : start + size]
+                done += size
+        else:
+            shifts = np.repeat(starts[at : at + SLICES_AT_ONCE] - (ends - part), part)
+            out[done : done + ends[-1]] = data[np.arange(ends[-1]) + shifts]
+            done += int(ends[-1])
+    return out
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each piece's content; memory stays small as neighbouring pieces are hashed together."""
+    out = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), SLICES_AT_ONCE):
+        part = slice(at, at + SLICES_AT_ONCE)
+        first, last = starts[part].min(), ends[part].max()
+        out[part] = hash_runs(data[first:last], starts[part] - first, ends[part] - first)
+    return out
+
+
+def _rows(kind: int, buckets: Iterable[int], packets: list[bytes]) -> pa.RecordBatch:
+    kinds = pa.array([kind] * len(packets), pa.int32())
+    return pa.record_batch([pa.array(buckets, pa.int32()), kinds, pa.array(packets, pa.binary())], ["bucket", "kind", "packet"])
 
 
 def _send(kind: int, buckets: np.ndarray, columns: list[np.ndarray], text: tuple | None = None) -> pa.RecordBatch:
@@ -86,30 +117,25 @@ def _send(kind: int, buckets: np.ndarray, columns: list[np.ndarray], text: tuple
     for rows in np.split(order, firsts[1:]) if len(found) else []:
         data = _slices_of(text[0], text[1][rows], text[2][rows]).tobytes() if text else b""
         packets.append(_pack([c[rows] for c in columns], data))
-    return pa.record_batch(
-        {
-            "bucket": pa.array(found.astype(np.int32)),
-            "kind": pa.array(np.full(len(found), kind, np.int32)),
-            "packet": pa.array(packets, pa.binary()),
-        }
-    )
+    return _rows(kind, found, packets)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, list[bytes]]]]:
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, list[pa.Buffer]]]]:
     """The packets of each bucket by kind, from rows in order of bucket."""
     current, held = None, {}
     for batch in batches:
-        for bucket, kind, packet in zip(*(column.to_pylist() for column in batch.columns)):
+        packets = batch.column(2)
+        for i, (bucket, kind) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
             if bucket != current and held:
                 yield current, held
                 held = {}
             current = bucket
-            held.setdefault(kind, []).append(packet)
+            held.setdefault(kind, []).append(packets[i].as_buffer())
     if held:
         yield current, held
 
 
-def _gather(packets: list[bytes], types: list) -> tuple[list[np.ndarray], np.ndarray]:
+def _gather(packets: list[pa.Buffer], types: list) -> tuple[list[np.ndarray], np.ndarray]:
     """The joined columns and text of several packets."""
     if not packets:
         return [np.zeros(0, t) for t in types], np.zeros(0, np.uint8)
@@ -181,7 +207,7 @@ def _ask(docs: DataFrame, buckets: int, min_bytes: int) -> DataFrame:
     """Step 1, first half: each document's hashes; of documents that share one here, a single one asks on."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             ids = batch.column(0).to_numpy()
             data, offsets = text_bytes(batch.column(1))
             starts, _, hashes = file_passages(data, offsets, min_bytes)
@@ -207,8 +233,7 @@ def _answer(asked: DataFrame, buckets: int, frequent: int) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, held in _by_bucket(batches):
-            for packet in held.get(SHARED, []):
-                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "kind": pa.array([SHARED], pa.int32()), "packet": [packet]})
+            yield _rows(SHARED, [bucket] * len(held.get(SHARED, [])), [p.to_pybytes() for p in held.get(SHARED, [])])
             (marks, ids, counts), _ = _gather(held.get(ASKED, []), [np.uint32, np.int64, np.uint32])
             found, which = np.unique(marks, return_inverse=True)
             totals = np.bincount(which, counts, len(found)).astype(np.int64)
@@ -225,7 +250,7 @@ def _text_packets(docs: DataFrame, buckets: int) -> DataFrame:
     """All texts, sent to the buckets of their documents."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             ids = batch.column(0).to_numpy()
             data, offsets = text_bytes(batch.column(1))
             sizes = np.diff(offsets)
@@ -234,7 +259,7 @@ def _text_packets(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(send, PACKETS)
 
 
-def _read_texts(packets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _read_texts(packets: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, joined bytes and offsets of a bucket's texts, always in the same order, so that positions stay valid."""
     (ids, sizes), data = _gather(packets, [np.int64, np.int64])
     starts = np.cumsum(sizes) - sizes
@@ -273,12 +298,12 @@ def _cut_pieces(packets: DataFrame, buckets: int, min_bytes: int, frequent: np.n
             if split.any():
                 passages = ends[split] - starts[split] - min_bytes + 1
                 single = np.repeat(starts[split] - np.cumsum(passages) + passages, passages) + np.arange(passages.sum())
-                own_places, own_marks = _places(hash_runs(data, single, single + min_bytes), buckets)
+                own_places, own_marks = _places(_digests(data, single, single + min_bytes), buckets)
                 starts = np.concatenate([starts[~split], single])
                 ends = np.concatenate([ends[~split], single + min_bytes])
                 places, marks = np.concatenate([places[~split], own_places]), np.concatenate([marks[~split], own_marks])
             owners = ids[np.searchsorted(offsets, starts, side="right") - 1]
-            sort, covered = _fold(hash_runs(data, starts, ends), owners)
+            sort, covered = _fold(_digests(data, starts, ends), owners)
             yield _send(COVERED, np.full(len(covered), bucket), [starts[covered], ends[covered]])
             sizes = ends[sort] - starts[sort]
             yield _send(PIECE, places[sort], [marks[sort], owners[sort], starts[sort], sizes], (data, starts[sort], sizes))
@@ -353,11 +378,10 @@ def _compare_pieces(packets: DataFrame, buckets: int, min_bytes: int) -> DataFra
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, held in _by_bucket(batches):
-            for packet in held.get(COVERED, []):
-                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "kind": pa.array([COVERED], pa.int32()), "packet": [packet]})
+            yield _rows(COVERED, [bucket] * len(held.get(COVERED, [])), [p.to_pybytes() for p in held.get(COVERED, [])])
             (marks, ids, places, sizes), data = _gather(held.get(PIECE, []), [np.uint32, np.int64, np.int64, np.int64])
             starts = np.cumsum(sizes) - sizes
-            sort, covered = _fold(hash_runs(data, starts, starts + sizes), ids)
+            sort, covered = _fold(_digests(data, starts, starts + sizes), ids)
             yield _send(COVERED, _homes(ids[covered], buckets), [places[covered], places[covered] + sizes[covered]])
             sort = sort[np.argsort(marks[sort], kind="stable")]
             new = np.ones(len(sort), bool)
@@ -421,7 +445,13 @@ def _cut_texts(packets: DataFrame, id_col: str) -> DataFrame:
     return _grouped(packets).mapInArrow(cut, f"`{id_col}` bigint, {KEPT}")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bucket_bytes: int | None = None,
+) -> DataFrame:
     """Every document without the bytes of passages that also begin in a document with a smaller id.
 
     Returns ``id_col``, the text's UTF-8 bytes ``n_bytes``, how many were removed
@@ -430,13 +460,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
     do not run on from one document into the next.  Null texts count as empty;
     ids are whole numbers, and documents without one come after all others.  Rows
     with the same id are never earlier than each other.  ``min_bytes`` is 16 or more.
+
+    ``bucket_bytes`` of text are compared at a time; a task needs about 40 times
+    that memory.  Corpora of many terabytes run faster with larger buckets.
     """
     if min_bytes < GRAM_BYTES:
         raise ValueError(f"passages need {GRAM_BYTES} bytes or more")
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
+    buckets = total // (bucket_bytes or BUCKET_BYTES) + 1
     frequent = max(FREQUENT_PIECES, int(FREQUENT_SHARE * total))
     path = work_dir(spark, "shared_hashes")
     _answer(_ask(docs, buckets, min_bytes), buckets, frequent).write.parquet(path)
@@ -444,7 +477,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
     many = [
         _joined(np.full(len(marks), row.bucket), marks)
         for row in answers.where(F.col("kind") == FREQUENT).collect()
-        for marks in _unpack(bytes(row.packet), [np.uint32])[0]
+        for marks in _unpack(pa.py_buffer(row.packet), [np.uint32])[0]
     ]
     many = np.concatenate([np.zeros(0, np.uint64), *many])
     texts = _text_packets(docs, buckets)
