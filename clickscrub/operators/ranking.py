@@ -36,6 +36,23 @@ def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).asc() if isinstance(o, str) else o for o in order]
 
 
+def sorted_ranges(df: DataFrame, sort_exprs: Sequence[Column], num_ranges: int | None = None) -> DataFrame:
+    """``df`` in consecutive ranges, each sorted and in a task of its own, stored in the checkpoint folder.
+
+    Adds ``__range``, the number of the range, and ``__mid``, which rises with the order over all ranges.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.repartitionByRange(ranges, *sort_exprs)
+        .sortWithinPartitions(*sort_exprs)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
 def row_number_in_order(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -54,23 +71,13 @@ def row_number_in_order(
     Meant for few, large groups (a whole batch, one date, one session).  For
     many small groups a ``Window.partitionBy`` is the better tool.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     by = list(by)
     sort_exprs = [F.col(g).asc_nulls_first() for g in by] + _order_exprs(order)
     source = df
     if spread_ties:
         source = df.withColumn(_TIE, F.rand(17))
         sort_exprs.append(F.col(_TIE).asc())
-    ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    tagged = (
-        source.repartitionByRange(ranges, *sort_exprs)
-        .sortWithinPartitions(*sort_exprs)
-        .withColumn(_RANGE, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = sorted_ranges(source, sort_exprs, num_ranges)
 
     counts = tagged.groupBy(_RANGE, *by).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_MID).alias(_FIRST)

@@ -43,7 +43,7 @@ def odd_tables() -> str:
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SHOP_TABLES:
+    for t in (*SHOP_TABLES, "club_orders", "club_order_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
