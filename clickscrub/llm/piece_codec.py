@@ -3,7 +3,7 @@
 The distinct new words of a batch are joined into one text and indexed by a
 suffix array.  A binary search per piece finds the range of its occurrences;
 each occurrence is an edge from its first character to the one after its last.
-The edges are sorted by position and relaxed from left to right: for every
+The edges are sorted by position and relaxed from left to right, all words at once: for every
 position only one last piece agrees with the model's merge order, namely the
 one that can stand next to the piece before it.
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,6 +35,10 @@ TEXTS_AT_ONCE = 500
 CHARACTERS_AT_ONCE = 200_000
 # Remembered pairs of pieces, about 100 bytes each.
 MOST_NEIGHBOURS = 1_000_000
+# Pairs whose answer is found without a look into the memory above, as a power of two.
+_ANSWER_BITS = 20
+# Characters of a word that are relaxed together with those of other words.
+STEPS_TOGETHER = 64
 # Bytes of a suffix-array key for each character.
 _CODE_BYTES = 2
 
@@ -68,6 +71,8 @@ class PieceModel:
         self.BEGIN, self.UNKNOWN = len(self.pieces), len(self.pieces) + 1
         self.lengths = np.array([*map(len, self.pieces), 0, 1])
         self.neighbours: dict[int, bool] = {}
+        self.answered = np.full(1 << _ANSWER_BITS, -1)
+        self.answers = np.zeros(1 << _ANSWER_BITS, bool)
 
         self.searched_ids = np.array([i for i in ids if i not in special])
         searched = [self.pieces[i] for i in self.searched_ids]
@@ -159,42 +164,83 @@ class PieceModel:
         if run:
             yield from self._encode_run(run)
 
+    def fitting(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """:meth:`can_adjoin` of many pairs; a table holds the latest answers."""
+        many = len(self.lengths)
+        pairs = lefts * many + rights
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _ANSWER_BITS)).astype(np.int64)
+        fits = self.answers[slots]
+        missing = np.flatnonzero(self.answered[slots] != pairs)
+        if len(missing):
+            if len(self.neighbours) > MOST_NEIGHBOURS:
+                self.neighbours.clear()
+            asked, places = np.unique(pairs[missing], return_inverse=True)
+            found = []
+            for pair in asked.tolist():
+                if (answer := self.neighbours.get(pair)) is None:
+                    answer = self.neighbours[pair] = self.can_adjoin(*divmod(pair, many))
+                found.append(answer)
+            fits[missing] = np.array(found)[places]
+            self.answered[slots[missing]], self.answers[slots[missing]] = pairs[missing], fits[missing]
+        return fits
+
     def _encode_run(self, words: list[str]) -> list[bytes]:
         words = [SPACE + word.replace(" ", SPACE) for word in words]
-        ends = np.cumsum([len(word) + 1 for word in words]).tolist()
+        sizes = np.array([len(word) + 1 for word in words])
+        begins = np.cumsum(sizes) - sizes
         text = "".join(word + SEPARATOR for word in words)
-        last: list[int] = [self.BEGIN] * (len(text) + 1)
         starts, pieces = self.occurrences(text)
         # A separator leads nowhere, so every word begins afresh.
         inside = np.ones(len(text), bool)
-        inside[np.array(ends, np.int64) - 1] = False
+        inside[begins + sizes - 1] = False
         starts, pieces = starts[inside[starts]], pieces[inside[starts]]
-        neighbours, many = self.neighbours, len(self.lengths)
-        if len(neighbours) > MOST_NEIGHBOURS:
-            neighbours.clear()
-        for start, end, piece in zip(starts.tolist(), (starts + self.lengths[pieces]).tolist(), pieces.tolist()):
-            pair = last[start] * many + piece
-            fits = neighbours.get(pair)
-            if fits is None:
-                fits = neighbours[pair] = self.can_adjoin(last[start], piece)
-            if fits:
-                last[end] = piece
-
-        encoded, lengths, begin = [], self.lengths.tolist(), 0
-        for after in ends:
-            end, ids = after - 1, []
-            while end > begin:
-                piece = last[end]
-                if piece == self.UNKNOWN:
-                    ids += [self.byte_ids[value] for value in reversed(text[end - 1].encode())]
-                else:
-                    ids.append(piece)
-                end -= lengths[piece]
-            ids.reverse()
-            encoded.append(array("I", ids).tobytes())
-            begin = after
+        last = self._relax(starts, pieces, np.repeat(begins, sizes)[starts])
+
+        # Walk back from the ends of all words at once and mark where the pieces on the way begin.
+        chosen = np.full(len(text), -1, np.int32)
+        walking, to = begins, begins + sizes - 1
+        while len(to):
+            piece = last[to]
+            to = to - self.lengths[piece]
+            chosen[to] = piece
+            walking, to = walking[to > walking], to[to > walking]
+        ids = chosen[chosen >= 0]
+        ends = np.cumsum(np.add.reduceat(chosen >= 0, begins, dtype=np.int64)).tolist()
+        encoded = [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        places = np.flatnonzero(chosen == self.UNKNOWN)
+        for i in np.unique(np.searchsorted(begins, places, side="right") - 1).tolist():
+            encoded[i] = self._with_bytes(text[begins[i] :], np.frombuffer(encoded[i], np.int32).tolist())
         return encoded
 
+    def _relax(self, starts: np.ndarray, pieces: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The last piece at every position, from edges sorted by position; all words take the same step at a time."""
+        ends = starts + self.lengths[pieces]
+        last = np.full(int(ends.max(initial=0)) + 1, self.BEGIN)
+        steps = starts - begins
+        order = np.argsort(steps.astype(np.uint16) if steps.max(initial=0) < 1 << 16 else steps, kind="stable")
+        borders = np.searchsorted(steps[order], np.arange(STEPS_TOGETHER + 1))
+        for first, after in itertools.pairwise(borders.tolist()):
+            edges = order[first:after]
+            edges = edges[self.fitting(last[starts[edges]], pieces[edges])]
+            last[ends[edges]] = pieces[edges]
+        rest = np.sort(order[borders[-1] :])
+        if len(rest):  # very long words go on alone
+            fits = functools.cache(self.can_adjoin)
+            reached = last.tolist()
+            for start, end, piece in zip(starts[rest].tolist(), ends[rest].tolist(), pieces[rest].tolist()):
+                if fits(reached[start], piece):
+                    reached[end] = piece
+            last = np.array(reached)
+        return last
+
+    def _with_bytes(self, text: str, ids: list[int]) -> bytes:
+        """``ids`` of the word at the beginning of ``text`` with characters that are no piece written as bytes."""
+        out, at = [], 0
+        for piece in ids:
+            out += [self.byte_ids[value] for value in text[at].encode()] if piece == self.UNKNOWN else [piece]
+            at += self.lengths[piece]
+        return np.array(out, np.int32).tobytes()
+
 
 @functools.lru_cache(maxsize=2)
 def _model(model_file: str) -> tuple[PieceModel, WordValues]:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from clickscrub.llm.packing import best_fit_sweeps, pack
-from clickscrub.llm.piece_codec import decode, encode
+from clickscrub.llm.piece_codec import PieceModel, decode, encode
 from clickscrub.llm.token_counts import count_tokens
 from tests.llm.conftest import ODD_TEXTS
 
@@ -37,6 +39,17 @@ def test_pieces_match_the_library_and_decode_to_the_text(odd_docs, piece_model):
         assert row.decoded == text.replace("▁", " ")
 
 
+def test_pieces_of_random_strings_match_the_library(piece_model):
+    """Few letters make many ways to cut a word; long words and unknown characters are mixed in."""
+    rng = random.Random(8)
+    letters = ["e", "t", "th", "in", "er", "é", "京", "😀", "\x07", "1", ".", "ing", "A"]
+    words = ["".join(rng.choices(letters, k=rng.choice([1, 3, 8, 30, 200]))) for _ in range(3_000)]
+    model = PieceModel(piece_model)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    for word, ids in zip(words, model.encode_words(words)):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(word), word
+
+
 def test_no_documents(no_docs, piece_model, tokenizer_dir):
     assert count_tokens(no_docs, piece_model).count() == 0
     assert decode(encode(no_docs, piece_model), piece_model).count() == 0
