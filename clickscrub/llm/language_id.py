@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscrub.llm.samples import sampled
 from clickscrub.llm.text_arrays import slices
 
 UNDETERMINED = "und"
@@ -121,9 +122,8 @@ def _training_rows(labelled: DataFrame, id_col: str, text_col: str, label_col: s
                 )
 
     usable = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    share = min(1.0, TRAINING_TEXTS / max(1, labelled.count()))
     place = F.xxhash64(F.col(id_col).cast("string"))
-    chosen = usable.where(F.pmod(place, F.lit(1_000_000)) < int(1_000_000 * share)).select(place, label_col, text_col)
+    chosen = usable.where(sampled(F.col(id_col), TRAINING_TEXTS, labelled.count())).select(place, label_col, text_col)
     rows = chosen.mapInArrow(grams, "place bigint, label string, ids binary, counts binary").collect()
     out = []
     for row in sorted(rows, key=lambda r: (r["place"], r["label"], r["ids"])):

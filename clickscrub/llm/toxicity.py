@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscrub.llm.samples import sampled
 from clickscrub.llm.word_values import WordValues
 
 # Labelled texts that the model is fitted on, at most about so many.
@@ -262,8 +263,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     usable = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("bigint").alias("toxic")
     )
-    share = min(1.0, TRAINING_TEXTS / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share)).checkpoint()
+    sample = usable.where(sampled(F.col("id"), TRAINING_TEXTS, usable.count())).checkpoint()
     texts, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counts = _word_counts(sample)
     insults, others = _training_words(counts, toxic / max(1, texts))
