@@ -33,8 +33,8 @@ SEPARATOR = "\n"
 TEXTS_AT_ONCE = 500
 # New words are indexed in runs of about so many characters, as an index takes some hundred bytes for each.
 CHARACTERS_AT_ONCE = 200_000
-# Remembered pairs of pieces, about 100 bytes each.
-MOST_NEIGHBOURS = 1_000_000
+# Remembered pairs of pieces, about 150 bytes each.
+MOST_NEIGHBOURS = 300_000
 # Pairs whose answer is found without a look into the memory above, as a power of two.
 _ANSWER_BITS = 20
 # Characters of a word that are relaxed together with those of other words.
