@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscrub.operators.timeline import count_overlaps, join_last_before
+from clickscrub.operators.quantiles import exact_quantiles
+from clickscrub.operators.timeline import add_running, count_overlaps, join_last_before
+from clickscrub.session import work_dir
 from clickscrub.sources.tables import read_table
 
 ORDER_TABLES = ("shop_orders", "club_orders")
+PAUSE_PERCENTS = (50, 90, 99, 100)
 
 
 def order_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +54,17 @@ def overlapping_sessions_by_address(spark: SparkSession, tables_dir: str) -> Dat
         F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at")
     )
     return count_overlaps(sessions, "ip_address", "started_at", "ended_at").withColumnRenamed("intervals", "sessions")
+
+
+def click_gap_quantiles(spark: SparkSession, tables_dir: str, percents=PAUSE_PERCENTS) -> DataFrame:
+    """Exact quantiles of the time between the clicks of a session, to choose the pause that ends one.
+
+    Copies of a click count once.  The gaps are stored before they are counted.
+    """
+    clicks = read_table(spark, tables_dir, "web_events").where("session_id IS NOT NULL AND created_at IS NOT NULL").distinct()
+    moments = clicks.select("session_id", F.unix_micros("created_at").alias("at"))
+    since = add_running(moments, ["session_id"], [F.col("at").asc()], {"previous": ("last", F.col("at"))}, before=True)
+    path = work_dir(spark, "click_gaps")
+    since.select((F.col("at") - F.col("previous")).alias("gap")).dropna().write.parquet(path)
+    found = exact_quantiles(spark.read.parquet(path), "gap", percents)
+    return spark.createDataFrame(list(found.items()), "percent int, gap_micros bigint")
