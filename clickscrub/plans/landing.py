@@ -30,6 +30,10 @@ class LandingLoad:
     file_counts: DataFrame
 
 
+# Where Spark keeps the rows of files whose folder names no date, and from where it reads them back as NULL.
+NO_DATE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
 def parse_deliveries(spark: SparkSession, paths, timestamp_format: str = DELIVERY_TIMESTAMP_FORMAT) -> DataFrame:
     """Every data line of the files: typed columns, delivery columns, ``line`` and ``problem``."""
     lines = read_raw_lines(spark, paths)
@@ -39,7 +43,8 @@ def parse_deliveries(spark: SparkSession, paths, timestamp_format: str = DELIVER
 
 def _empty_date(rows: DataFrame, path: str, date) -> None:
     """Replace one date's earlier rows by none; writing by partitions leaves a date without rows as it was."""
-    rows.drop("delivery_date").limit(0).write.mode("overwrite").parquet(f"{path}/delivery_date={date}")
+    folder = NO_DATE_FOLDER if date is None else date
+    rows.drop("delivery_date").limit(0).write.mode("overwrite").parquet(f"{path}/delivery_date={folder}")
 
 
 def load_deliveries(

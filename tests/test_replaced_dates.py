@@ -79,3 +79,18 @@ def test_a_date_that_cleans_to_nothing_leaves_an_empty_folder(spark, tiny_tables
     assert read_cleaned_dates(spark, str(tmp_path), run.dates).count() == 0
     counts = {(r.batch_date, r.stage): r.row_count for r in run.audit.collect()}
     assert counts[(first, "cleaned")] == 0 and counts[(last, "raw")] == 0
+
+
+def test_files_in_a_folder_without_a_date(spark, tmp_path):
+    folder = tmp_path / "in" / "undated"
+    folder.mkdir(parents=True)
+    (folder / "events_1.csv").write_text("\n".join([HEADER, BAD]) + "\n")
+    dated = tmp_path / "in" / "2025-09-01"
+    dated.mkdir()
+    (dated / "events_1.csv").write_text("\n".join([HEADER, GOOD]) + "\n")
+    out = [str(tmp_path / name) for name in ("landing", "quarantine", "counts")]
+    load_deliveries(spark, [str(folder / "events_1.csv"), str(dated / "events_1.csv")], *out)
+    landing, quarantine = (spark.read.parquet(path) for path in out[:2])
+    assert landing.schema["delivery_date"].dataType.simpleString() == "date"
+    assert [r.delivery_date for r in landing.collect()] == [dt.date(2025, 9, 1)]
+    assert [r.delivery_date for r in quarantine.collect()] == [None]
