@@ -17,6 +17,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -107,6 +108,15 @@ def _http_head(payload_bytes: int) -> bytes:
     return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
 
 
+# Characters that would end or spoil a header line.
+_CONTROL = re.compile("[\x00-\x1f\x7f]")
+
+
+def _on_one_line(uri: str) -> str:
+    """``uri`` with control characters percent-encoded."""
+    return _CONTROL.sub(lambda found: f"%{ord(found[0]):02X}", uri)
+
+
 def _record(record_id: str, uri: str, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record as a gzip member; a revisit keeps the response's head but not its payload."""
     block = _http_head(len(payload)) + (payload if refers_to is None else b"")
@@ -182,6 +192,7 @@ def write_packages(
                 with package.open(WARC_MEMBER, "w", force_zip64=True) as warc:
                     while row is not None and written < PACKAGE_BYTES:
                         page_id, uri, payload, refers_to = row
+                        uri = _on_one_line(uri)
                         other = None if refers_to is None else f"urn:page:{refers_to}"
                         record = _record(f"urn:page:{page_id}", uri, payload, other)
                         index.append(json.dumps({"url": uri, "offset": written, "length": len(record)}))

@@ -37,6 +37,13 @@ def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
     }
 
 
+def test_addresses_with_line_ends(spark, tmp_path):
+    rows = [(1, "http://a/\r\nX-Other: 1\r\n\r\nx", "one"), (2, "http://b/\tc\n", "two")]
+    packages = web_archive.write_packages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path))
+    found = {r.target_uri: r.payload for r in web_archive.read_packages(spark, packages).collect()}
+    assert found == {"http://a/%0D%0AX-Other: 1%0D%0A%0D%0Ax": b"one", "http://b/%09c%0A": b"two"}
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert web_archive.read_packages(spark, web_archive.write_packages(pages, str(tmp_path))).count() == 0
