@@ -93,25 +93,33 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return chosen.mapInArrow(count, "doc_id bigint, host string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
 
 
-def host_failure_rates(judged: DataFrame) -> DataFrame:
-    """``host, host_failure_rate``: each host's share of rows with ``base_failed``, shrunk by a beta prior.
-
-    The prior has the mean failure rate of all rows and the spread of the
-    hosts' own rates (method of moments).
+def host_prior(hosts: DataFrame) -> tuple[float, float]:
+    """Mean and weight, in texts, of the beta distribution that hosts draw their failure rates from.
+
+    ``hosts`` has ``texts`` and ``failed`` of each host.  Rates of small hosts
+    differ by chance alone, so the spread of the observed rates says too much.
+    How often two texts of one host both fail does not depend on its size: on
+    average it is the mean square of the true rates.  Every host with two texts
+    or more counts once.
     """
+    rate = F.col("failed") / F.col("texts")
+    both = rate * (F.col("failed") - 1) / (F.col("texts") - 1)
+    mean, square = hosts.where("texts > 1").agg(F.avg(rate), F.avg(both)).first()
+    if mean is None:
+        # Single texts tell nothing about how hosts differ.
+        return hosts.agg(F.coalesce(F.avg(rate), F.lit(0.0))).first()[0], 1.0
+    # At least one text's weight, and finite if hosts differ by no more than chance.
+    return mean, max(1.0, mean * (1 - mean) / max(square - mean * mean, 1e-6) - 1)
+
+
+def host_failure_rates(judged: DataFrame) -> DataFrame:
+    """``host, host_failure_rate``: each host's share of rows with ``base_failed``, shrunk by a beta prior."""
     hosts = (
         judged.where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("texts"), F.sum(F.col("base_failed").cast("bigint")).alias("failed"))
     )
-    rate = F.col("failed") / F.col("texts")
-    all_hosts = hosts.agg(
-        (F.sum("failed") / F.sum("texts")).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("spread")
-    )
-    mean, spread = all_hosts.first()
-    mean = mean or 0.0
-    # A beta distribution of this mean and variance; at least one text's weight, and finite if all hosts are alike.
-    weight = max(1.0, mean * (1 - mean) / max(spread, 1e-6) - 1)
+    mean, weight = host_prior(hosts)
     return hosts.select("host", ((F.col("failed") + mean * weight) / (F.col("texts") + weight)).alias("host_failure_rate"))
 
 

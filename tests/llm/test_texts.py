@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
+
+import numpy as np
+import pandas as pd
+import pytest
 
 from clickscrub.llm import host_rules, language_id, personal_data, toxicity
 from tests.llm.conftest import ODD_TEXTS, documents
@@ -26,6 +32,21 @@ def test_bad_hosts_lose_their_good_texts(spark):
         assert row.kept == (row.source != "bad")
 
 
+@pytest.mark.parametrize("weight", [3, 10])
+def test_prior_is_found_from_small_hosts(spark, weight):
+    rng = np.random.default_rng(weight)
+    texts = rng.integers(1, 4, 200_000)
+    failed = rng.binomial(texts, rng.beta(0.3 * weight, 0.7 * weight, len(texts)))
+    mean, found = host_rules.host_prior(spark.createDataFrame(pd.DataFrame({"texts": texts, "failed": failed})))
+    assert abs(mean - 0.3) < 0.01 and abs(found / weight - 1) < 0.2
+
+
+def test_prior_without_larger_hosts(spark):
+    hosts = spark.createDataFrame([(1, 1), (1, 0)], "texts bigint, failed bigint")
+    assert host_rules.host_prior(hosts) == (0.5, 1.0)
+    assert host_rules.host_prior(hosts.limit(0)) == (0.0, 1.0)
+
+
 def test_odd_rows_have_verdicts(odd_docs, no_docs):
     assert host_rules.judge_texts(odd_docs).count() == len(ODD_TEXTS) + 1
     assert host_rules.judge_texts(no_docs).count() == 0
@@ -60,6 +81,49 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0].text.startswith("é write a@[EMAIL], [IP] or 10.0.0.256; card [CARD] not") and masked[1].text is None
 
 
+def plain_base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
+    """The forms that count on their own, straight from their patterns."""
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    def luhn(number):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return {kind: [m.span() for m in re.finditer(form, text) if holds(m)] for kind, (form, holds) in forms.items()}
+
+
+def test_spans_match_plain_patterns():
+    rng = random.Random(5)
+    # Made-up pieces of contact details, strung together at random.
+    pieces = ["+49 30 ", "030-555-0199", "4111111111111111", "4111 1111 1111 1111", "10.0.0.1", ".255", "@", "a.b", "x-1", "é", " ", "-", "+", "7", "("]
+    pieces += ["078-05-1120", "tel ", "call 202 555 0143"]
+    for _ in range(4000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        found, expected = personal_data.find_spans(text), plain_base_spans(text)
+        assert {kind: found[kind] for kind in expected} == expected, text
+        taken = [span for spans in expected.values() for span in spans]
+        for kind in personal_data.SCORED_KINDS:
+            free = [s for s in personal_data.scored_spans(text, kind) if all(s[1] <= a or b <= s[0] for a, b in taken)]
+            assert found.get(kind.name, []) == free, text
+
+
+def test_long_contact_lists_take_time_in_proportion():
+    # Made-up contacts, 2 MB of them.
+    line = "Ann, phone 202 555 0143, ann@example.org, +1 202 555 0143, 10.0.0.1\n"
+    times = 2_000_000 // len(line)
+    began = time.process_time()
+    found = personal_data.find_spans(line * times)
+    assert time.process_time() - began < 5
+    assert all(len(found[kind]) == times for kind in ("local_phone", "email", "phone", "ip"))
+
+
 def test_weak_forms_need_telling_words():
     assert not personal_data.find_spans("part 078-05-1120 of the list")["national_id"]
     assert personal_data.find_spans("call 415-555-0132 today")["local_phone"]
