@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -183,12 +185,13 @@ def find_spans(text: str) -> dict[str, list[Span]]:
     for name, finder in BASE_KINDS.items():
         if name != "email":
             found[name] = list(finder(text)) if digits else []
-    taken = [span for spans in found.values() for span in spans]
+    taken = sorted(span for spans in found.values() for span in spans)
+    starts = [start for start, _ in taken]
+    # How far the spans up to each one reach; the first 0 stands for none.
+    reach = [0, *accumulate((end for _, end in taken), max)]
     for kind in SCORED_KINDS if digits else ():
         found[kind.name] = [
-            (start, end)
-            for start, end in scored_spans(text, kind)
-            if not any(start < other_end and other_start < end for other_start, other_end in taken)
+            (start, end) for start, end in scored_spans(text, kind) if reach[bisect_left(starts, end)] <= start
         ]
     return found
 
