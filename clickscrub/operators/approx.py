@@ -78,3 +78,26 @@ def sessions_per_user_quantiles(
         for i, q in enumerate(qs)
     ]
     return summary.select(F.explode(F.array(*items)).alias("__x")).select("__x.q", "__x.sessions")
+
+
+# log2 of the sketch size for common values: up to 2^14 values are kept, and all of smaller sets.
+COMMON_LG_K = 14
+
+
+def sketch_sets(df: DataFrame, by: str, column: str, lg_k: int = COMMON_LG_K) -> DataFrame:
+    """``by, sketch``: a small summary of the distinct non-NULL values of ``column`` per group, to store and compare."""
+    # Hashed first, as sketches skip empty text.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return df.groupBy(by).agg(F.theta_sketch_agg(value, lg_k).alias("sketch"))
+
+
+def common_values(sketches: DataFrame, by: str) -> DataFrame:
+    """``first, second, common``: estimated number of values that two groups of :func:`sketch_sets` share, for every pair.
+
+    Exact while both groups have at most ``2 ** lg_k`` values, and 0 if they share none.
+    Otherwise the standard error is about ``sqrt(c * e / 2 ** lg_k)``, for ``c`` common values of ``e`` in all.
+    """
+    one = sketches.select(F.col(by).alias("first"), F.col("sketch").alias("one"))
+    other = sketches.select(F.col(by).alias("second"), F.col("sketch").alias("other"))
+    common = F.theta_sketch_estimate(F.theta_intersection("one", "other"))
+    return one.join(other, F.col("first") < F.col("second")).select("first", "second", common.alias("common"))

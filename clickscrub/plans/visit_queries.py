@@ -1,4 +1,4 @@
-"""Reports on visits along the clickstream's timeline: before orders, side by side, and their pauses."""
+"""Reports on visits: before orders, side by side, their pauses and paths, and what leads to purchases."""
 
 from __future__ import annotations
 
@@ -7,13 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscrub.functions.columns import allowed
+from clickscrub.operators.approx import common_values, sketch_sets
+from clickscrub.operators.journeys import journey_steps, removal_effects
+from clickscrub.operators.paths import frequent_paths, longest_only
 from clickscrub.operators.quantiles import exact_quantiles
 from clickscrub.operators.timeline import add_running, count_overlaps, join_last_before
+from clickscrub.schemas import ALLOWED_EVENT_TYPES, ALLOWED_TRAFFIC_SOURCES
 from clickscrub.session import work_dir
 from clickscrub.sources.tables import read_table
 
 ORDER_TABLES = ("shop_orders", "club_orders")
 PAUSE_PERCENTS = (50, 90, 99, 100)
+MIN_PATH_PERCENT = 10
 
 
 def order_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +74,62 @@ def click_gap_quantiles(spark: SparkSession, tables_dir: str, percents=PAUSE_PER
     since.select((F.col("at") - F.col("previous")).alias("gap")).dropna().write.parquet(path)
     found = exact_quantiles(spark.read.parquet(path), "gap", percents)
     return spark.createDataFrame(list(found.items()), "percent int, gap_micros bigint")
+
+
+def traffic_source_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per traffic source, the purchases that would be lost without it.
+
+    Every visit on the way to a purchase counts, not only the last.  A visit has the
+    source of its first click and converts if one of its clicks is a purchase.
+    """
+    clicks = read_table(spark, tables_dir, "web_events").where(
+        F.col("user_id").isNotNull()
+        & F.col("session_id").isNotNull()
+        & F.col("created_at").isNotNull()
+        & allowed("traffic_source", ALLOWED_TRAFFIC_SOURCES)
+    )
+    visits = clicks.groupBy("user_id", "session_id").agg(
+        F.min(F.struct("created_at", "traffic_source")).alias("first"),
+        F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("bought"),
+    )
+    visits = visits.select("user_id", "session_id", "first.*", "bought")
+    steps = journey_steps(visits, "user_id", [F.col("created_at").asc(), F.col("session_id").asc()], "traffic_source", "bought")
+    # At most one row for each pair of allowed sources.
+    counted = {(row.source, row.target): row.steps for row in steps.collect()}
+    purchases = sum(count for (_, target), count in counted.items() if target is None)
+    effects = removal_effects(counted, ALLOWED_TRAFFIC_SOURCES)
+    return spark.createDataFrame(
+        [(source, effect, effect * purchases) for source, effect in effects.items()],
+        "traffic_source string, removal_effect double, lost_purchases double",
+    )
+
+
+def frequent_click_paths(spark: SparkSession, tables_dir: str, min_percent: int = MIN_PATH_PERCENT) -> DataFrame:
+    """The longest sequences of page types that at least ``min_percent`` % of all sessions pass through.
+
+    Copies of a click count once.  The steps of the sessions are stored before the search.
+    """
+    clicks = (
+        read_table(spark, tables_dir, "web_events")
+        .where(F.col("session_id").isNotNull() & allowed("event_type", ALLOWED_EVENT_TYPES))
+        .select("session_id", "sequence_number", "id", "event_type")
+        .distinct()
+    )
+    click = F.struct(F.col("sequence_number").isNull().alias("unnumbered"), "sequence_number", "id", "event_type")
+    sessions = clicks.groupBy("session_id").agg(F.sort_array(F.collect_list(click)).alias("clicks"))
+    path = work_dir(spark, "session_steps")
+    sessions.select(F.col("clicks.event_type").alias("steps")).write.parquet(path)
+    found = longest_only(frequent_paths(spark.read.parquet(path), "steps", min_percent))
+    return found.select(
+        F.array_join("path", " > ").alias("path"), F.size("path").alias("length"), F.col("visits").alias("sessions")
+    )
+
+
+def returning_users_between_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two delivery dates, the estimated number of known users who came on both.
+
+    One small summary per date is stored; the pairs are answered from those alone.
+    """
+    path = work_dir(spark, "users_by_date")
+    sketch_sets(read_table(spark, tables_dir, "web_events"), "delivery_date", "user_id").write.parquet(path)
+    return common_values(spark.read.parquet(path), "delivery_date").toDF("first_date", "second_date", "returning_users")
