@@ -10,6 +10,10 @@ A tile is first compared with its smallest member alone, which links groups of
 many copies with one comparison each.  Members that are not in one component
 after that are compared with all of the others, so no pair of a tile that could
 still join two components is left out.
+
+Pages made from one template can fill a tile without being similar enough.  A
+crowded tile is therefore divided by the n-grams of its members, those missing in
+its smallest member first: similar sets share one of the first few.
 """
 
 from __future__ import annotations
@@ -43,6 +47,8 @@ BUCKET_HASHES = 5
 MISS_CHANCE = 1e-8
 SIGNATURE_WORDS = 16
 HASHES_AT_ONCE = 4096
+# Members from which it costs less to divide a tile than to compare all of them.
+CROWDED_TILE = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words_per_shingle: int) -> list[np.ndarray]:
@@ -147,8 +153,8 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose sets are similar, by intersecting their sorted arrays."""
+def stored_sets(ids: DataFrame, texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``doc_id, shingles`` of the texts whose id is in ``ids``: the sorted n-gram hashes as bytes."""
 
     def arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,32 +164,82 @@ def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, perc
                     [batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], names=["doc_id", "shingles"]
                 )
 
+    return (
+        texts.join(ids.distinct(), "doc_id", "left_semi")
+        .select("doc_id", "text")
+        .mapInArrow(arrays, "doc_id bigint, shingles binary")
+        .dropDuplicates(["doc_id"])
+        .checkpoint()
+    )
+
+
+def with_sets(pairs: DataFrame, texts: DataFrame, words_per_shingle: int) -> DataFrame:
+    """``pairs`` of document ids ``a, b`` with the n-gram hashes of both, ``left`` and ``right``."""
+    sets = stored_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts, words_per_shingle)
+    return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
+    )
+
+
+def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which values of ``left`` are in ``right``; both are sorted."""
+    return right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left
+
+
+def _set_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for left, right in zip(batch.column("left"), batch.column("right")):
+        yield np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+
+
+def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose sets are similar, by intersecting their sorted arrays."""
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                places = np.minimum(np.searchsorted(right, left), len(right) - 1)
-                shared = int((right[places] == left).sum())
+            for left, right in _set_pairs(batch):
+                shared = int(_shared(left, right).sum())
                 linked.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (
-        texts.join(wanted, "doc_id", "left_semi")
-        .select("doc_id", "text")
-        .mapInArrow(arrays, "doc_id bigint, shingles binary")
-        .dropDuplicates(["doc_id"])
-        .checkpoint()
-    )
     return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        with_sets(pairs, texts, words_per_shingle)
         .select("a", "b", "left", "right")
         .mapInArrow(compare, "a bigint, b bigint")
     )
 
 
+def divide_tiles(members: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Smaller tiles, ``tile, doc_id, component``, in which all similar ``members`` of a tile still meet.
+
+    The n-grams of all members are put in one order: those that the tile's smallest
+    member ``b`` lacks come first.  Sets that differ in few n-grams cannot differ in
+    all of the first ones, one more than they may differ in.  What a template adds to
+    every page comes last, so pages that share nothing else do not meet.
+    """
+
+    def first_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for b, (own, smallest) in zip(batch.column("b").to_pylist(), _set_pairs(batch)):
+                common = _shared(own, smallest)
+                needed = len(own) + percent * -len(own) // 100 + 1
+                first = np.concatenate([own[~common][:needed], own[common]])[:needed]
+                keys.append(mix64(first ^ mix64(np.array([b]))).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("component"), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "component", "tiles"],
+            )
+
+    return (
+        with_sets(members.select(F.col("doc_id").alias("a"), "b", "component").distinct(), texts, words_per_shingle)
+        .select("a", "b", "component", "left", "right")
+        .mapInArrow(first_shingles, "doc_id bigint, component bigint, tiles array<bigint>")
+        .select(F.explode("tiles").alias("tile"), "doc_id", "component")
+        .distinct()
+    )
+
+
 def link_texts(
     docs: DataFrame,
     words_per_shingle: int = 5,
@@ -233,6 +289,14 @@ def link_texts(
     )
 
 
+def _of_several_components(members: DataFrame) -> DataFrame:
+    """The rows of tiles that hold several components, with the smallest (``main``) and the number of ``members``."""
+    tiles = members.groupBy("tile").agg(
+        F.min("component").alias("main"), F.max("component").alias("last"), F.count(F.lit(1)).alias("members")
+    )
+    return members.join(tiles.where("main < last").drop("last"), "tile")
+
+
 def _links_across(
     members: DataFrame,
     links: DataFrame,
@@ -245,10 +309,14 @@ def _links_across(
     """Further links within tiles whose members the first links leave in several components."""
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     members = members.join(components, "doc_id", "left").select(
-        "tile", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "tile", "b", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    split = members.groupBy("tile").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-    members = members.join(split.where("main < last").select("tile", "main"), "tile").join(sizes, "doc_id").checkpoint()
+    members = _of_several_components(members).checkpoint()
+    crowded = members.where(F.col("members") >= CROWDED_TILE)
+    if not crowded.isEmpty():
+        divided = _of_several_components(divide_tiles(crowded, texts, words_per_shingle, percent))
+        members = members.where(F.col("members") < CROWDED_TILE).drop("b").unionByName(divided)
+    members = members.join(sizes, "doc_id").checkpoint()
     outsiders = members.where("component != main")
     pairs = (
         outsiders.alias("x")

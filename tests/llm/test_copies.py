@@ -7,6 +7,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from clickscrub.llm import jaccard_join
 from clickscrub.llm.exact_dedup import CuckooFilter, find_copies, text_digests, update_index
 from clickscrub.llm.jaccard_join import link_texts
 from tests.llm.conftest import ODD_TEXTS, documents
@@ -84,6 +87,25 @@ def test_near_copies_match_brute_force(spark):
         assert [found[i] for i in range(len(texts))] == brute_force_components(texts, size, percent)
 
 
+@pytest.mark.parametrize("own_words", [12, 40])
+def test_pages_of_one_template_match_brute_force(spark, monkeypatch, own_words):
+    """Pages that mostly share a template; a few are near copies of each other."""
+    monkeypatch.setattr(jaccard_join, "CROWDED_TILE", 4)
+    rng = random.Random(own_words)
+    template = [f"t{i}" for i in range(300)]
+    texts = []
+    for page in range(60):
+        words = template + [f"w{rng.randrange(10**6)}" for _ in range(own_words)]
+        texts.append(" ".join(words))
+        if page % 6 == 0:
+            words[rng.randrange(len(words))] = "changed"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    for size, percent in ((3, 90), (5, 80)):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_texts(documents(spark, texts), size, percent).collect()}
+        assert [found[i] for i in range(len(texts))] == brute_force_components(texts, size, percent)
+
+
 def test_odd_rows_are_all_returned(odd_docs):
     found = link_texts(odd_docs).collect()
     assert len(found) == len(ODD_TEXTS) + 1
