@@ -237,6 +237,7 @@ def divide_tiles(members: DataFrame, texts: DataFrame, words_per_shingle: int, p
         .mapInArrow(first_shingles, "doc_id bigint, component bigint, tiles array<bigint>")
         .select(F.explode("tiles").alias("tile"), "doc_id", "component")
         .distinct()
+        .checkpoint()
     )
 
 
