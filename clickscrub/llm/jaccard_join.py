@@ -8,12 +8,13 @@ compared exactly, by their sorted arrays.
 
 A tile is first compared with its smallest member alone, which links groups of
 many copies with one comparison each.  Members that are not in one component
-after that are compared with all of the others, so no pair of a tile that could
-still join two components is left out.
+after that are compared with one more member, another one in each tile.  Only
+what is still apart then is compared with all of the others, so no pair of a tile
+that could still join two components is left out.
 
-Pages made from one template can fill a tile without being similar enough.  A
-crowded tile is therefore divided by the n-grams of its members, those missing in
-its smallest member first: similar sets share one of the first few.
+Pages made from one template can fill a tile without being similar enough.
+Crowded tiles are therefore divided by the n-grams of their members, rare ones
+first: similar sets share one of the first few.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ SIGNATURE_WORDS = 16
 HASHES_AT_ONCE = 4096
 # Members from which it costs less to divide a tile than to compare all of them.
 CROWDED_TILE = 64
+# Slots that n-grams of crowded tiles are counted in; those that share one only blur the order from rare to frequent.
+COUNT_SLOTS = 1 << 18
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words_per_shingle: int) -> list[np.ndarray]:
@@ -186,9 +189,9 @@ def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left
 
 
-def _set_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for left, right in zip(batch.column("left"), batch.column("right")):
-        yield np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+def _arrays(column: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted n-gram hashes of each row."""
+    return (np.frombuffer(row.as_buffer(), np.uint64) for row in column)
 
 
 def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
@@ -197,7 +200,7 @@ def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, perc
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in _set_pairs(batch):
+            for left, right in zip(_arrays(batch.column("left")), _arrays(batch.column("right"))):
                 shared = int(_shared(left, right).sum())
                 linked.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -209,34 +212,52 @@ def exact_links(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, perc
     )
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many of the stored ``sets`` have an n-gram, summed over those that share one of ``COUNT_SLOTS`` slots."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for shingles in _arrays(batch.column("shingles")):
+                np.add.at(counts, shingles % np.uint64(COUNT_SLOTS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "sets"])
+
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    found = sets.mapInArrow(count, "slot bigint, sets bigint").groupBy("slot").agg(F.sum("sets").alias("sets")).toArrow()
+    counts[found["slot"].to_numpy()] = found["sets"].to_numpy()
+    return counts
+
+
 def divide_tiles(members: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """Smaller tiles, ``tile, doc_id, component``, in which all similar ``members`` of a tile still meet.
 
-    The n-grams of all members are put in one order: those that the tile's smallest
-    member ``b`` lacks come first.  Sets that differ in few n-grams cannot differ in
-    all of the first ones, one more than they may differ in.  What a template adds to
-    every page comes last, so pages that share nothing else do not meet.
+    The n-grams of all members are put in one order, rare ones first.  Sets that
+    differ in few n-grams cannot differ in all of the first ones, one more than they
+    may differ in.  What a template adds to every page comes last, so pages that
+    share nothing else do not meet.
     """
+    documents = members.select("doc_id", "component").distinct()
+    sets = stored_sets(documents.select("doc_id"), texts, words_per_shingle)
+    counts = shingle_counts(sets)
 
     def first_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = []
-            for b, (own, smallest) in zip(batch.column("b").to_pylist(), _set_pairs(batch)):
-                common = _shared(own, smallest)
+            for own in _arrays(batch.column("shingles")):
                 needed = len(own) + percent * -len(own) // 100 + 1
-                first = np.concatenate([own[~common][:needed], own[common]])[:needed]
-                keys.append(mix64(first ^ mix64(np.array([b]))).view(np.int64))
+                order = np.argsort(counts[own % np.uint64(COUNT_SLOTS)], kind="stable")
+                keys.append(own[order[:needed]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("component"), pa.array(keys, pa.list_(pa.int64()))],
+                [batch.column("doc_id"), batch.column("component"), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "component", "tiles"],
             )
 
     return (
-        with_sets(members.select(F.col("doc_id").alias("a"), "b", "component").distinct(), texts, words_per_shingle)
-        .select("a", "b", "component", "left", "right")
+        sets.join(documents, "doc_id")
+        .select("doc_id", "component", "shingles")
         .mapInArrow(first_shingles, "doc_id bigint, component bigint, tiles array<bigint>")
         .select(F.explode("tiles").alias("tile"), "doc_id", "component")
-        .distinct()
         .checkpoint()
     )
 
@@ -269,17 +290,21 @@ def link_texts(
     members = sets.select("doc_id", F.explode("tiles").alias("tile"))
     crowded = members.groupBy("tile").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     members = members.join(crowded.select("tile", "b"), "tile").checkpoint()
-    pairs = members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     sizes = sets.select("doc_id", "n_shingles", "signature")
-    pairs = (
-        pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(may_link("x", "y", percent))
-        .select("a", "b")
-        .checkpoint()
-    )
+    pairs = _possible_pairs(members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), sizes, percent)
     links = exact_links(pairs, texts, words_per_shingle, percent).checkpoint()
-    links = links.unionByName(_links_across(members, links, pairs, sizes, texts, words_per_shingle, percent))
+
+    members = _in_open_tiles(members.select("tile", "doc_id"), links)
+    other = F.min_by(F.struct("doc_id", "component"), F.xxhash64("tile", "doc_id")).alias("other")
+    apart = members.join(members.groupBy("tile").agg(other), "tile").where(F.col("component") != F.col("other.component"))
+    more = _possible_pairs(
+        apart.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")), sizes, percent
+    )
+    links = links.unionByName(exact_links(more, texts, words_per_shingle, percent)).checkpoint()
+
+    members = _in_open_tiles(members.select("tile", "doc_id"), links)
+    tried = pairs.unionByName(more)
+    links = links.unionByName(_links_across(members, tried, sizes, texts, words_per_shingle, percent))
     components = connected_components(links)
 
     first_ids = same.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
@@ -290,6 +315,18 @@ def link_texts(
     )
 
 
+def _possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` of document ids ``a, b`` that may be similar."""
+    return (
+        pairs.distinct()
+        .join(sizes.alias("x"), F.col("a") == F.col("x.doc_id"))
+        .join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
+        .where(may_link("x", "y", percent))
+        .select("a", "b")
+        .checkpoint()
+    )
+
+
 def _of_several_components(members: DataFrame) -> DataFrame:
     """The rows of tiles that hold several components, with the smallest (``main``) and the number of ``members``."""
     tiles = members.groupBy("tile").agg(
@@ -298,25 +335,23 @@ def _of_several_components(members: DataFrame) -> DataFrame:
     return members.join(tiles.where("main < last").drop("last"), "tile")
 
 
-def _links_across(
-    members: DataFrame,
-    links: DataFrame,
-    tried: DataFrame,
-    sizes: DataFrame,
-    texts: DataFrame,
-    words_per_shingle: int,
-    percent: int,
-) -> DataFrame:
-    """Further links within tiles whose members the first links leave in several components."""
+def _in_open_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows ``tile, doc_id`` of tiles that ``links`` leave in several components, with these."""
     components = connected_components(links).withColumnRenamed("node", "doc_id")
-    members = members.join(components, "doc_id", "left").select(
-        "tile", "b", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    known = members.join(components, "doc_id", "left").select(
+        "tile", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    members = _of_several_components(members).checkpoint()
+    return _of_several_components(known).checkpoint()
+
+
+def _links_across(
+    members: DataFrame, tried: DataFrame, sizes: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int
+) -> DataFrame:
+    """The links that are still missing between the components of a tile; pairs in ``tried`` are known."""
     crowded = members.where(F.col("members") >= CROWDED_TILE)
     if not crowded.isEmpty():
         divided = _of_several_components(divide_tiles(crowded, texts, words_per_shingle, percent))
-        members = members.where(F.col("members") < CROWDED_TILE).drop("b").unionByName(divided)
+        members = members.where(F.col("members") < CROWDED_TILE).unionByName(divided)
     members = members.join(sizes, "doc_id").checkpoint()
     outsiders = members.where("component != main")
     pairs = (

@@ -106,6 +106,20 @@ def test_pages_of_one_template_match_brute_force(spark, monkeypatch, own_words):
         assert [found[i] for i in range(len(texts))] == brute_force_components(texts, size, percent)
 
 
+def test_divided_tiles_do_not_grow_with_the_tiles_a_page_comes_from(spark):
+    """Each page is dealt once by its first n-grams, and similar pages still meet."""
+    pages = [" ".join([*(f"t{i}" for i in range(90)), *(f"own{page // 2}x{i}" for i in range(10 + page % 2))]) for page in range(20)]
+    members = [(tile, page, page, tile % 5) for tile in range(30) for page in range(20)]
+    crowded = spark.createDataFrame(members, "tile bigint, doc_id bigint, component bigint, b bigint")
+    rows = jaccard_join.divide_tiles(crowded, documents(spark, pages), 3, 90).collect()
+    tiles = defaultdict(set)
+    for row in rows:
+        tiles[row.doc_id].add(row.tile)
+    assert len(rows) <= 20 * (99 // 10 + 1)
+    assert all(tiles[page] & tiles[page + 1] for page in range(0, 20, 2))
+    assert not tiles[0] & tiles[2]
+
+
 def test_odd_rows_are_all_returned(odd_docs):
     found = link_texts(odd_docs).collect()
     assert len(found) == len(ODD_TEXTS) + 1
