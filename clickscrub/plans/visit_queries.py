@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickscrub.functions.columns import allowed
 from clickscrub.operators.approx import common_values, sketch_sets
+from clickscrub.operators.dedupe import distinct_rows
 from clickscrub.operators.journeys import journey_steps, removal_effects
 from clickscrub.operators.paths import frequent_paths, longest_only
 from clickscrub.operators.quantiles import exact_quantiles
@@ -67,8 +68,8 @@ def click_gap_quantiles(spark: SparkSession, tables_dir: str, percents=PAUSE_PER
 
     Copies of a click count once.  The gaps are stored before they are counted.
     """
-    clicks = read_table(spark, tables_dir, "web_events").where("session_id IS NOT NULL AND created_at IS NOT NULL").distinct()
-    moments = clicks.select("session_id", F.unix_micros("created_at").alias("at"))
+    clicks = read_table(spark, tables_dir, "web_events").where("session_id IS NOT NULL AND created_at IS NOT NULL")
+    moments = distinct_rows(clicks, ["session_id", "created_at"]).select("session_id", F.unix_micros("created_at").alias("at"))
     since = add_running(moments, ["session_id"], [F.col("at").asc()], {"previous": ("last", F.col("at"))}, before=True)
     path = work_dir(spark, "click_gaps")
     since.select((F.col("at") - F.col("previous")).alias("gap")).dropna().write.parquet(path)

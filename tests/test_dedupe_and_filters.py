@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clickscrub.operators.dedupe import keep_first
+from clickscrub.operators.dedupe import distinct_rows, keep_first
 from clickscrub.operators.filters import fill_missing, keep_allowed, rows_missing
 
 T = dt.datetime(2025, 9, 1, 12, 0, 0)
@@ -55,3 +55,12 @@ def test_fill_touches_only_strings_and_subset(spark):
 def test_rows_missing_ignores_blank_text(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "id int, brand string")
     assert [r["id"] for r in rows_missing(df, "brand").collect()] == [1]
+
+
+def test_distinct_rows_keep_few_columns_and_tell_all_others_apart(spark):
+    rows = [("s", 1, "a", "b"), ("s", 1, "a", "b"), ("s", 1, "ab", ""), ("s", 1, "", "ab"), ("s", 1, None, "ab"), ("s", 1, "ab", None), (None, 2, None, None)]
+    table = spark.createDataFrame([*rows, rows[-1]], "session string, at int, city string, page string")
+    found = distinct_rows(table, ["session", "at"])
+    assert sorted(found.collect(), key=str) == sorted(table.distinct().select("session", "at").collect(), key=str)
+    keys = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
+    assert "city" not in keys and "page" not in keys
