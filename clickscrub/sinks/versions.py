@@ -16,20 +16,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscrub.session import broadcast_if_small
+
 # Children of each node.
 FANOUT = 8
 # Differing leaves that are read as a list of folders; beyond that, they are picked out by a join.
 LISTED_LEAVES = 10_000
 
+# Hashes of differing rows that every task gets a copy of; more are joined with a shuffle.
+BROADCAST_HASHES = 100_000
+
 _LEAF, _NODE, _LEVEL = "leaf", "node", "level"
+_HASHES = ["__hash", "__other_hash"]
 _DIGEST = ["rows", "low", "high", "other_low", "other_high"]
 
 
-def _row_hashes(columns: list[str]) -> list[Column]:
-    """Two 64-bit hashes of a row in halves, whose sums cannot overflow."""
+def _hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row."""
     content = [c for name in columns for c in (F.col(name), F.col(name).isNull())]  # hashes skip NULL, so mark it
-    hashes = [F.xxhash64(*content), F.xxhash64(F.lit("other"), *content)]
-    halves = [half for h in hashes for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(h, 32))]
+    return [F.xxhash64(*content), F.xxhash64(F.lit("other"), *content)]
+
+
+def _row_hashes(columns: list[str]) -> list[Column]:
+    """The hashes of a row in halves, whose sums cannot overflow."""
+    halves = [half for h in _hashes(columns) for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(h, 32))]
     return [F.lit(1).cast("bigint"), *halves]
 
 
@@ -110,7 +120,13 @@ def compare_versions(spark: SparkSession, old_path: str, new_path: str, by: str)
         _read_leaves(spark, path, schema, by, leaves, side).select(*columns, F.lit(sign).alias("surplus"))
         for path, side, sign in ((old_path, "in_old", -1), (new_path, "in_new", 1))
     ]
-    counted = reduce(DataFrame.unionByName, sides).groupBy(*columns).agg(F.sum("surplus").cast("int").alias("surplus"))
+    rows = reduce(DataFrame.unionByName, sides)
+    hashes = [h.alias(name) for h, name in zip(_hashes(columns), _HASHES)]
+    # Most rows of a leaf are in both versions: find the others by their hashes, and compare only those whole.
+    hashed = rows.select(*hashes, "surplus").groupBy(*_HASHES).agg(F.sum("surplus").alias("surplus"))
+    unequal = broadcast_if_small(hashed.where(F.col("surplus") != 0).select(*_HASHES), BROADCAST_HASHES)
+    differing = rows.select("*", *hashes).join(unequal, _HASHES, "left_semi")
+    counted = differing.groupBy(*columns).agg(F.sum("surplus").cast("int").alias("surplus"))
     return counted.where(F.col("surplus") != 0).select(
         F.when(F.col("surplus") > 0, "added").otherwise("removed").alias("change"),
         *columns,

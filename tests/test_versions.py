@@ -49,6 +49,17 @@ def test_reads_only_leaves_that_differ(spark, tmp_path):
     assert len(spark.read.parquet(f"{paths[0]}/rows").inputFiles()) == 24
 
 
+def test_compares_only_differing_rows_whole(spark, tmp_path):
+    """Rows of a leaf that both versions hold are left out by their hashes before whole rows are grouped."""
+    old = rows()
+    new = [*old[:-1], (*old[-1][:2], "changed", None)]
+    paths = stored(spark, tmp_path, "old", old), stored(spark, tmp_path, "new", new)
+    found = versions.compare_versions(spark, *paths, by="day")
+    assert {r.change for r in found.collect()} == {"added", "removed"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("Aggregate")[1]
+
+
 def test_equal_versions(spark, tmp_path):
     table = spark.createDataFrame(rows(), SCHEMA)
     for name, parts in (("old", 1), ("new", 5)):
