@@ -3,7 +3,7 @@
 The distinct new words of a batch are joined into one text and indexed by a
 suffix array.  A binary search per piece finds the range of its occurrences;
 each occurrence is an edge from its first character to the one after its last.
-The edges are sorted by position and relaxed from left to right, all words at once: for every
+The edges are relaxed from left to right, all words at once: for every
 position only one last piece agrees with the model's merge order, namely the
 one that can stand next to the piece before it.
 
@@ -79,9 +79,10 @@ class PieceModel:
         self.alphabet = np.unique([ord(c) for piece in searched for c in piece])
         self.longest = max(map(len, searched))
         width = _CODE_BYTES * self.longest
-        keys = [self._codes(piece).tobytes() for piece in searched]
-        self.lowest_keys = np.array(keys, f"S{width}")
-        self.highest_keys = np.array([key.ljust(width, b"\xff") for key in keys], f"S{width}")
+        keys = np.array([self._codes(piece).tobytes() for piece in searched], f"S{width}")
+        in_order = np.argsort(keys)
+        self.searched_ids, self.lowest_keys = self.searched_ids[in_order], keys[in_order]
+        self.highest_keys = np.array([key.ljust(width, b"\xff") for key in self.lowest_keys.tolist()], f"S{width}")
 
     def _codes(self, text: str) -> np.ndarray:
         """Two non-zero bytes per character, in one order for pieces and texts; unknown characters share the last code."""
@@ -90,8 +91,26 @@ class PieceModel:
         codes = np.where(self.alphabet[places] == points, places, len(self.alphabet))
         return np.stack([codes // 254 + 1, codes % 254 + 1], axis=1).astype(np.uint8)
 
+    def _suffix_order(self, codes: np.ndarray) -> np.ndarray:
+        """Positions by the characters from there on, as many as the longest piece has.
+
+        Ranks by the first four characters are joined in pairs to ranks by eight, sixteen and so on.
+        """
+        characters = np.concatenate([codes[:, 0] * np.uint64(256) + codes[:, 1], np.zeros(3, np.uint64)])
+        keys = np.zeros(len(codes), np.uint64)
+        for i in range(4):
+            keys = keys << np.uint64(16) | characters[i : i + len(codes)]
+        order, known = np.argsort(keys), 4
+        while known < self.longest:
+            keys = keys[order]
+            ranks = np.zeros(len(codes) + known, np.uint64)
+            ranks[order] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys = ranks[: len(codes)] << np.uint64(32) | ranks[known:]
+            order, known = np.argsort(keys), 2 * known
+        return order
+
     def occurrences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of every piece in ``text``, sorted by position: starts and ids.
+        """Every occurrence of every piece in ``text``: starts and ids.
 
         A character that is no piece counts as an occurrence of ``UNKNOWN``.
         """
@@ -100,7 +119,7 @@ class PieceModel:
         padded = np.concatenate([codes.ravel(), np.zeros(width, np.uint8)])
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[: _CODE_BYTES * len(text) : _CODE_BYTES]
         keys = np.ascontiguousarray(suffixes).view(f"S{width}").ravel()
-        order = np.argsort(keys)
+        order = self._suffix_order(codes)
         keys = keys[order]
         first = np.searchsorted(keys, self.lowest_keys, side="left")
         counts = np.searchsorted(keys, self.highest_keys, side="right") - first
@@ -110,10 +129,7 @@ class PieceModel:
         single = np.zeros(len(text), bool)
         single[starts[self.lengths[pieces] == 1]] = True
         unknown = np.flatnonzero(~single)
-        starts = np.concatenate([starts, unknown])
-        pieces = np.concatenate([pieces, np.full(len(unknown), self.UNKNOWN)])
-        by_position = np.argsort(starts, kind="stable")
-        return starts[by_position], pieces[by_position]
+        return np.concatenate([starts, unknown]), np.concatenate([pieces, np.full(len(unknown), self.UNKNOWN)])
 
     @functools.cache
     def last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -146,11 +162,14 @@ class PieceModel:
         right = self.pieces[right]
         if len(right) > 1 and not self.last_merge(right):
             return False
-        return left in (self.BEGIN, self.UNKNOWN) or not any(
-            (rank := self.rank.get(a + b, math.inf)) < a_until and rank <= b_until
-            for a, a_until in self.edge_parts(self.pieces[left], 1)
-            for b, b_until in self.edge_parts(right, 0)
-        )
+        if left in (self.BEGIN, self.UNKNOWN):
+            return True
+        starts = self.edge_parts(right, 0)
+        for a, a_until in self.edge_parts(self.pieces[left], 1):
+            for b, b_until in starts:
+                if (rank := self.rank.get(a + b)) is not None and rank < a_until and rank <= b_until:
+                    return False
+        return True
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word after one space, as 32-bit integers."""
@@ -205,15 +224,16 @@ class PieceModel:
             chosen[to] = piece
             walking, to = walking[to > walking], to[to > walking]
         ids = chosen[chosen >= 0]
-        ends = np.cumsum(np.add.reduceat(chosen >= 0, begins, dtype=np.int64)).tolist()
-        encoded = [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        ends = (ids.itemsize * np.cumsum(np.add.reduceat(chosen >= 0, begins, dtype=np.int64))).tolist()
+        ids = ids.tobytes()
+        encoded = [ids[a:b] for a, b in zip([0, *ends], ends)]
         places = np.flatnonzero(chosen == self.UNKNOWN)
         for i in np.unique(np.searchsorted(begins, places, side="right") - 1).tolist():
-            encoded[i] = self._with_bytes(text[begins[i] :], np.frombuffer(encoded[i], np.int32).tolist())
+            encoded[i] = self._with_bytes(words[i], np.frombuffer(encoded[i], np.int32).tolist())
         return encoded
 
     def _relax(self, starts: np.ndarray, pieces: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The last piece at every position, from edges sorted by position; all words take the same step at a time."""
+        """The last piece at every position, from edges in any order; all words take the same step at a time."""
         ends = starts + self.lengths[pieces]
         last = np.full(int(ends.max(initial=0)) + 1, self.BEGIN)
         steps = starts - begins
@@ -223,7 +243,8 @@ class PieceModel:
             edges = order[first:after]
             edges = edges[self.fitting(last[starts[edges]], pieces[edges])]
             last[ends[edges]] = pieces[edges]
-        rest = np.sort(order[borders[-1] :])
+        rest = order[borders[-1] :]
+        rest = rest[np.argsort(starts[rest])]
         if len(rest):  # very long words go on alone
             fits = functools.cache(self.can_adjoin)
             reached = last.tolist()

@@ -50,6 +50,22 @@ def test_pieces_of_random_strings_match_the_library(piece_model):
         assert np.frombuffer(ids, np.int32).tolist() == library.encode(word), word
 
 
+def test_words_with_unknown_characters_are_written_alone(piece_model):
+    """Work on one word must not grow with the words that come after it."""
+    written = []
+
+    class Recorded(PieceModel):
+        def _with_bytes(self, text, ids):
+            written.append(len(text))
+            return super()._with_bytes(text, ids)
+
+    words = [f"\x07{i}" for i in range(300)]
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in Recorded(piece_model).encode_words(words)]
+    assert found == library.encode(words)
+    assert sum(written) <= sum(len(word) + 1 for word in words)
+
+
 def test_no_documents(no_docs, piece_model, tokenizer_dir):
     assert count_tokens(no_docs, piece_model).count() == 0
     assert decode(encode(no_docs, piece_model), piece_model).count() == 0
