@@ -40,7 +40,7 @@ from clickscrub.llm.text_arrays import (
     window_hashes,
 )
 from clickscrub.operators.graph import connected_components
-from clickscrub.session import ensure_checkpoint_dir
+from clickscrub.session import checkpoint_in_few_files, ensure_checkpoint_dir
 
 # Min-hashes that must agree for two sets to share a bucket.
 BUCKET_HASHES = 5
@@ -167,12 +167,11 @@ def stored_sets(ids: DataFrame, texts: DataFrame, words_per_shingle: int) -> Dat
                     [batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], names=["doc_id", "shingles"]
                 )
 
-    return (
+    return checkpoint_in_few_files(
         texts.join(ids.distinct(), "doc_id", "left_semi")
         .select("doc_id", "text")
         .mapInArrow(arrays, "doc_id bigint, shingles binary")
         .dropDuplicates(["doc_id"])
-        .checkpoint()
     )
 
 
@@ -253,12 +252,11 @@ def divide_tiles(members: DataFrame, texts: DataFrame, words_per_shingle: int, p
                 names=["doc_id", "component", "tiles"],
             )
 
-    return (
+    return checkpoint_in_few_files(
         sets.join(documents, "doc_id")
         .select("doc_id", "component", "shingles")
         .mapInArrow(first_shingles, "doc_id bigint, component bigint, tiles array<bigint>")
         .select(F.explode("tiles").alias("tile"), "doc_id", "component")
-        .checkpoint()
     )
 
 
@@ -278,9 +276,9 @@ def link_texts(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _text_columns(docs, id_col, text_col)
-    described = describe_sets(texts, words_per_shingle, percent).checkpoint()
-    same = (
-        described.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    described = checkpoint_in_few_files(describe_sets(texts, words_per_shingle, percent))
+    same = checkpoint_in_few_files(
+        described.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     )
     sets = (
         described.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -289,10 +287,10 @@ def link_texts(
     )
     members = sets.select("doc_id", F.explode("tiles").alias("tile"))
     crowded = members.groupBy("tile").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    members = members.join(crowded.select("tile", "b"), "tile").checkpoint()
+    members = checkpoint_in_few_files(members.join(crowded.select("tile", "b"), "tile"))
     sizes = sets.select("doc_id", "n_shingles", "signature")
     pairs = _possible_pairs(members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), sizes, percent)
-    links = exact_links(pairs, texts, words_per_shingle, percent).checkpoint()
+    links = checkpoint_in_few_files(exact_links(pairs, texts, words_per_shingle, percent))
 
     members = _in_open_tiles(members.select("tile", "doc_id"), links)
     other = F.min_by(F.struct("doc_id", "component"), F.xxhash64("tile", "doc_id")).alias("other")
@@ -300,7 +298,7 @@ def link_texts(
     more = _possible_pairs(
         apart.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")), sizes, percent
     )
-    links = links.unionByName(exact_links(more, texts, words_per_shingle, percent)).checkpoint()
+    links = checkpoint_in_few_files(links.unionByName(exact_links(more, texts, words_per_shingle, percent)))
 
     members = _in_open_tiles(members.select("tile", "doc_id"), links)
     tried = pairs.unionByName(more)
@@ -317,13 +315,12 @@ def link_texts(
 
 def _possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The distinct ``pairs`` of document ids ``a, b`` that may be similar."""
-    return (
+    return checkpoint_in_few_files(
         pairs.distinct()
         .join(sizes.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
         .where(may_link("x", "y", percent))
         .select("a", "b")
-        .checkpoint()
     )
 
 
@@ -341,7 +338,7 @@ def _in_open_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     known = members.join(components, "doc_id", "left").select(
         "tile", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    return _of_several_components(known).checkpoint()
+    return checkpoint_in_few_files(_of_several_components(known))
 
 
 def _links_across(
@@ -352,9 +349,9 @@ def _links_across(
     if not crowded.isEmpty():
         divided = _of_several_components(divide_tiles(crowded, texts, words_per_shingle, percent))
         members = members.where(F.col("members") < CROWDED_TILE).unionByName(divided)
-    members = members.join(sizes, "doc_id").checkpoint()
+    members = checkpoint_in_few_files(members.join(sizes, "doc_id"))
     outsiders = members.where("component != main")
-    pairs = (
+    pairs = checkpoint_in_few_files(
         outsiders.alias("x")
         .join(
             members.alias("y"),
@@ -368,6 +365,5 @@ def _links_across(
         )
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
-        .checkpoint()
     )
-    return exact_links(pairs, texts, words_per_shingle, percent).checkpoint()
+    return checkpoint_in_few_files(exact_links(pairs, texts, words_per_shingle, percent))

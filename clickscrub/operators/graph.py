@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscrub.session import ensure_checkpoint_dir
+from clickscrub.session import checkpoint_in_few_files, ensure_checkpoint_dir
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     current = _normalized(edges)
     while True:
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = checkpoint_in_few_files(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -7,6 +7,7 @@ documents with all of their columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,26 @@ from clickscrub.sources.tables import read_table
 
 TOXIC_SCORE = 0.5
 ROW_KEY = "__row_key"
+FILE = "__file"
 
 
 def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, as ids may be null or repeated; stored, so that every reader sees the same keys."""
-    path = work_dir(spark, "row_keys")
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    """``docs`` with a key for each row, as ids may be null or repeated: the number of its file and its place in there.
+
+    Filters may have dropped rows since they were read, but joins must not have multiplied them.  Rows that do not
+    come from files are stored first.
+    """
+    try:
+        files = docs.select("_metadata.file_path").distinct().collect()
+    except AnalysisException:
+        path = work_dir(spark, "row_keys")
+        docs.write.parquet(path)
+        return _with_row_keys(spark, spark.read.parquet(path))
+    numbers = spark.createDataFrame([(row.file_path, i) for i, row in enumerate(files)], f"{FILE} string, number bigint")
+    placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias("place"))
+    return placed.join(F.broadcast(numbers), FILE).select(
+        *docs.columns, (F.shiftleft("number", 40) + F.col("place")).alias(ROW_KEY)
+    )
 
 
 def _keep_one(keyed: DataFrame, groups: DataFrame, largest_id: bool) -> DataFrame:

@@ -126,3 +126,19 @@ def test_odd_rows_are_all_returned(odd_docs):
     by_id = {r.doc_id: r for r in found}
     assert [by_id[i].component_id for i in range(5)] == list(range(5))
     assert by_id[6].component_id == 5 and by_id[10].component_id == 9
+
+
+def test_small_tables_between_steps_take_few_files(spark):
+    """Each file can cost an executor a process of its own."""
+    conf = {"spark.sql.shuffle.partitions": "96", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        texts = spark.createDataFrame([(i, f"text number {i}") for i in range(500)], "doc_id bigint, text string")
+        sets = jaccard_join.stored_sets(texts.select("doc_id"), texts, words_per_shingle=2)
+        assert sets.count() == 500
+        assert sets.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism < 96
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

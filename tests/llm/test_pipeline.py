@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickscrub.session import ensure_checkpoint_dir
 
 
 def test_stages_keep_clean_documents_and_pack_them(spark, tmp_path):
@@ -57,3 +59,15 @@ def test_rows_count_by_themselves_whatever_their_ids(spark, tmp_path):
         kept = stage(spark, kept, str(tmp_path)).checkpoint()
     found = sorted((row.doc_id or 0, row.text) for row in kept.where("doc_id is null or doc_id >= 200").collect())
     assert found == sorted([(200, twice), (201, shared), (0, nameless[0]), (0, nameless[1])])
+
+
+def test_rows_of_files_get_keys_without_a_second_copy(spark, tmp_path):
+    rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    stored = Path(ensure_checkpoint_dir(spark), "clickscrub")
+    before = {*stored.glob("row_keys-*")}
+    keyed = corpus_pipeline._with_row_keys(spark, spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    assert sorted(map(str, ((row.doc_id, row.text) for row in keyed))) == sorted(map(str, rows))
+    assert len({row[corpus_pipeline.ROW_KEY] for row in keyed}) == len(rows)
+    assert {*stored.glob("row_keys-*")} == before
